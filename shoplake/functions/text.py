@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def canonical_event_type(text: str | None) -> str | None:
@@ -30,4 +31,4 @@ def _canonical_series(values: pd.Series) -> pd.Series:
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-canonical_event_type_udf = F.pandas_udf(_canonical_series, "string")
+canonical_event_type_udf = F.pandas_udf(_canonical_series, T.StringType())

@@ -149,3 +149,71 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     return (active.join(sizes, "cohort_week")
             .select("cohort_week", "week_offset", "cohort_size", "n_active",
                     (F.col("n_active") / F.col("cohort_size")).alias("retention")))
+
+
+# Reference SQL (DuckDB dialect, over a view named silver_events) stating what
+# each report returns; the test suite compares the Spark jobs with these.
+_DISTINCT = ("WITH ev AS (SELECT DISTINCT user_id, event_type, item_id, event_timestamp FROM silver_events), "
+             "e AS (SELECT *, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date FROM ev) ")
+
+DAILY_ACTIVE_USERS_SQL = _DISTINCT + "SELECT event_date, count(DISTINCT user_id) AS n_users FROM e GROUP BY 1"
+
+WEEKLY_ACTIVE_USERS_SQL = _DISTINCT + (
+    "SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(DISTINCT user_id) AS n_users, "
+    "count(*) AS n_events FROM e GROUP BY 1")
+
+DAILY_EVENT_COUNTS_SQL = _DISTINCT + (
+    "SELECT event_date, event_type, count(*) AS n_events, count(DISTINCT user_id) AS n_users FROM e GROUP BY 1, 2")
+
+HOURLY_PROFILE_SQL = _DISTINCT + (
+    "SELECT CAST(hour(timezone('UTC', event_timestamp)) AS INTEGER) AS hour_of_day, event_type, "
+    "count(*) AS n_events, count(DISTINCT user_id) AS n_users, count(DISTINCT event_date) AS n_days "
+    "FROM e GROUP BY 1, 2")
+
+ITEM_EVENT_SUMMARY_SQL = _DISTINCT + (
+    "SELECT item_id, event_type, count(*) AS n_events, count(DISTINCT user_id) AS n_users FROM e GROUP BY 1, 2")
+
+USER_EVENT_MIX_SQL = _DISTINCT + (
+    "SELECT user_id, count(*) AS n_events, "
+    "count(*) FILTER (WHERE event_type = 'view_item') / count(*) AS share_view, "
+    "count(*) FILTER (WHERE event_type = 'add_to_cart') / count(*) AS share_cart, "
+    "count(*) FILTER (WHERE event_type = 'purchase') / count(*) AS share_purchase, "
+    "count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('view_item', 'add_to_cart', 'purchase')) "
+    "/ count(*) AS share_other FROM e GROUP BY 1")
+
+TOP_USERS_SQL = _DISTINCT + (
+    ", u AS (SELECT user_id, count(*) AS n_events, count(*) FILTER (WHERE event_type = 'purchase') AS n_purchases "
+    "FROM e GROUP BY 1) "
+    "SELECT CAST(row_number() OVER (ORDER BY n_events DESC, user_id) AS INTEGER) AS rank, user_id, n_events, "
+    "n_purchases FROM u QUALIFY rank <= 100")
+
+TOP_ITEMS_DAILY_SQL = _DISTINCT + (
+    ", c AS (SELECT event_date, item_id, count(*) AS n_purchases FROM e "
+    "WHERE event_type = 'purchase' AND item_id IS NOT NULL GROUP BY 1, 2) "
+    "SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY n_purchases DESC, item_id) "
+    "AS INTEGER) AS rank, item_id, n_purchases FROM c QUALIFY rank <= 10")
+
+REPEAT_PURCHASERS_SQL = _DISTINCT + (
+    "SELECT user_id, count(DISTINCT event_date) AS n_purchase_days, count(*) AS n_purchases, "
+    "min(event_timestamp) AS first_purchase, max(event_timestamp) AS last_purchase FROM e "
+    "WHERE event_type = 'purchase' GROUP BY 1 HAVING count(DISTINCT event_date) >= 2")
+
+HEAVY_USERS_DAILY_SQL = _DISTINCT + (
+    ", u AS (SELECT event_date, user_id, count(*) AS n_events FROM e GROUP BY 1, 2), "
+    "d AS (SELECT event_date, sum(n_events) AS total FROM u GROUP BY 1) "
+    "SELECT u.event_date, user_id, n_events, n_events / total AS share FROM u JOIN d USING (event_date) "
+    "WHERE n_events > 0.05 * total")
+
+ROLLING_ITEM_VIEWS_7D_SQL = _DISTINCT + (
+    ", v AS (SELECT item_id, event_date, count(*) AS views_day FROM e "
+    "WHERE event_type = 'view_item' AND item_id IS NOT NULL GROUP BY 1, 2) "
+    "SELECT item_id, event_date, views_day, CAST(sum(views_day) OVER (PARTITION BY item_id ORDER BY event_date "
+    "RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS views_7d FROM v")
+
+WEEKLY_RETENTION_SQL = _DISTINCT + (
+    ", uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM e), "
+    "c AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1), "
+    "s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1) "
+    "SELECT c.cohort_week, CAST((uw.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, s.cohort_size, "
+    "count(*) AS n_active, count(*) / s.cohort_size AS retention "
+    "FROM uw JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY 1, 2, 3")

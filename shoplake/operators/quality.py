@@ -181,3 +181,31 @@ def resent_requests(requests: DataFrame) -> DataFrame:
         F.sum("n").alias("n_sends"), F.min("lo").alias("first_received"), F.max("hi").alias("last_received"),
         F.count(F.lit(1)).alias("n_replicas"))
     return per_body.where(F.col("n_sends") > 1)
+
+
+# Reference SQL (DuckDB dialect, over a view named silver_events).
+_KEYS = "user_id, event_type, item_id, event_timestamp"
+
+SILVER_REPEAT_KEYS_SQL = (
+    f"SELECT {_KEYS}, count(*) AS n_rows, min(processing_timestamp) AS first_processed, "
+    f"max(processing_timestamp) AS last_processed FROM silver_events GROUP BY {_KEYS} HAVING count(*) > 1")
+
+SILVER_RUN_HISTORY_SQL = (
+    f"WITH k AS (SELECT *, min(processing_timestamp) OVER (PARTITION BY {_KEYS}) AS first_pt FROM silver_events) "
+    "SELECT processing_timestamp, count(*) AS n_rows, count(*) FILTER (WHERE processing_timestamp = first_pt) "
+    "AS n_new_keys, count(*) - count(*) FILTER (WHERE processing_timestamp = first_pt) AS n_repeats, "
+    "min(event_timestamp) AS min_event_time, max(event_timestamp) AS max_event_time FROM k GROUP BY 1")
+
+SILVER_CONSTRAINT_CHECK_SQL = (
+    "SELECT *, CASE WHEN user_id IS NULL THEN 'null_user' WHEN event_timestamp IS NULL THEN 'null_event_time' "
+    "ELSE 'null_processing_time' END AS problem FROM silver_events "
+    "WHERE user_id IS NULL OR event_timestamp IS NULL OR processing_timestamp IS NULL "
+    "UNION ALL SELECT user_id, event_type, item_id, event_timestamp, processing_timestamp, 'repeated_row' "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY user_id, event_type, item_id, event_timestamp, "
+    "processing_timestamp) AS copy FROM silver_events) WHERE copy > 1")
+
+GOLD_OVERCOUNT_SQL = (
+    "WITH p AS (SELECT user_id, event_type, count(*) AS reported, "
+    "count(DISTINCT (item_id, event_timestamp)) AS d FROM silver_events GROUP BY 1, 2) "
+    "SELECT user_id, event_type, reported, d AS distinct_events, reported - d AS excess, "
+    "(reported - d) / reported AS excess_share FROM p WHERE reported > d")

@@ -120,3 +120,33 @@ def item_transitions(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     return (steps.where(F.col("has_prev") & (F.col("prev_item_id") != F.col("item_id")))
             .groupBy(F.col("prev_item_id").alias("src"), F.col("item_id").alias("dst"))
             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+# Reference SQL (DuckDB dialect, over a view named silver_events): the same
+# results with plain per-user windows.
+_ORDERED = (
+    "WITH ev AS (SELECT DISTINCT user_id, event_type, item_id, event_timestamp FROM silver_events), "
+    "o AS (SELECT *, lag(event_timestamp) OVER w AS prev_ts, lag(event_type) OVER w AS prev_type, "
+    "row_number() OVER w AS rn FROM ev "
+    "WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp, event_type NULLS FIRST, item_id NULLS FIRST)) ")
+
+USER_SESSIONS_SQL = _ORDERED + (
+    ", s AS (SELECT *, sum(CASE WHEN rn = 1 OR epoch_us(event_timestamp) - epoch_us(prev_ts) > 1800000000 "
+    "THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_type NULLS FIRST, "
+    "item_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS sid FROM o) "
+    "SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, "
+    "count(*) AS n_events, count(DISTINCT item_id) AS n_items, "
+    "coalesce(bool_or(event_type = 'purchase'), false) AS has_purchase FROM s GROUP BY user_id, sid")
+
+SESSION_SUMMARY_SQL = (
+    "WITH sessions AS (" + USER_SESSIONS_SQL + ") "
+    "SELECT CAST(timezone('UTC', session_start) AS DATE) AS event_date, count(*) AS n_sessions, "
+    "avg(n_events) AS avg_events, avg((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) "
+    "AS avg_duration_seconds, count(*) FILTER (WHERE n_events = 1) / count(*) AS bounce_share, "
+    "count(*) FILTER (WHERE has_purchase) / count(*) AS purchase_share FROM sessions GROUP BY 1")
+
+NEXT_EVENT_TRANSITIONS_SQL = _ORDERED + (
+    ", t AS (SELECT prev_type AS from_type, event_type AS to_type, count(*) AS n_transitions FROM o "
+    "WHERE rn > 1 GROUP BY 1, 2) "
+    "SELECT from_type, to_type, n_transitions, n_transitions / sum(n_transitions) OVER (PARTITION BY from_type) "
+    "AS share FROM t")

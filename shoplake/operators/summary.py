@@ -33,3 +33,13 @@ def summarize_distinct_events(silver: DataFrame, sort: bool = True) -> DataFrame
     """Gold with each event key counted once."""
     gold = count_by(distinct_events(silver).select(*GOLD_KEY))
     return sort_summary(gold) if sort else gold
+
+
+# Reference SQL (DuckDB dialect, over a view named silver_events).
+SILVER_TO_GOLD_SQL = (
+    "SELECT user_id, event_type, count(*) AS event_count FROM silver_events GROUP BY 1, 2 "
+    "ORDER BY user_id NULLS FIRST, event_type NULLS FIRST")
+
+GOLD_DISTINCT_RECOUNT_SQL = (
+    "SELECT user_id, event_type, count(*) AS event_count FROM (SELECT DISTINCT user_id, event_type, item_id, "
+    "event_timestamp FROM silver_events) GROUP BY 1, 2 ORDER BY user_id NULLS FIRST, event_type NULLS FIRST")

@@ -285,3 +285,12 @@ __all__ = [
     "merge_user_profile", "publish_summary", "rebuild_from_bronze", "refresh", "replace_table", "silver_to_gold",
     "sort_summary", "user_profile", "with_event_date",
 ]
+
+
+# Reference SQL (DuckDB dialect, over a view named silver_events).
+COMPACT_SILVER_SQL = (
+    "SELECT user_id, event_type, item_id, event_timestamp, min(processing_timestamp) AS processing_timestamp "
+    "FROM silver_events GROUP BY 1, 2, 3, 4")
+
+PARTITION_SILVER_BY_DATE_SQL = (
+    "SELECT *, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date FROM silver_events")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.documents import field_text, is_blank, json_document, variant_kind
 from ..schema import BRONZE_EVENT_SCHEMA, CONTRACT_FIELDS
 
-_NULL_VARIANT = F.try_parse_json(F.lit(None).cast("string"))
+
+def _null_variant() -> Column:
+    return F.try_parse_json(F.lit(None).cast("string"))
 
 
 def _events_of(content: Column) -> Column:
@@ -28,10 +30,10 @@ def _events_of(content: Column) -> Column:
     doc = json_document(content)
     kind = variant_kind(doc)
     elements = F.try_variant_get(doc, "$", "array<variant>")
-    return (F.when(is_blank(content) | content.isNull(), F.filter(F.array(_NULL_VARIANT), lambda e: F.lit(False)))
+    return (F.when(is_blank(content) | content.isNull(), F.filter(F.array(_null_variant()), lambda e: F.lit(False)))
             .when(kind == "OBJECT", F.array(doc))
             .when(kind == "ARRAY", F.filter(elements, lambda e: variant_kind(e) == "OBJECT"))
-            .otherwise(F.array(_NULL_VARIANT)))
+            .otherwise(F.array(_null_variant())))
 
 
 def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
