@@ -25,7 +25,7 @@ from ..schema import EVENT_KEY, GOLD_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure
 from ..sources.bronze import read_bronze
 from ..sources.catalog import create_namespace, register_external, sql_select
-from ..sources.tables import table_append, table_exists, table_scan
+from ..sources.tables import latest_version, table_append, table_exists, table_scan
 
 GOLD_TABLE = "analytics.user_event_summary"
 
@@ -287,6 +287,38 @@ __all__ = [
 ]
 
 
+def upsert_daily_summary(spark: SparkSession, layers: Layers, summary_base: str,
+                         objects: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
+    """Merge newly landed events into the daily (date, user, type) summary.
+
+    New events are the cleaned raw rows whose key silver lacks; they are
+    appended to silver, which records what the summary already counts, so a
+    repeated merge finds nothing new.  Only keys the new events touch
+    change; the merged summary is written as a new version.
+    """
+    at = at or run_stamp()
+    current = latest_version(spark, summary_base)
+    if current is None:
+        raise ValueError(f"no summary below {summary_base}")
+    appended = bronze_to_silver(spark, layers, only_new=True, objects=objects, at=at)
+    merged = merge_counts(table_scan(spark, current, layers.fmt), daily_summary(appended),
+                          ["event_date", "user_id", "event_type"], "n_events")
+    return table_scan(spark, replace_table(merged, summary_base, fmt=layers.fmt), layers.fmt)
+
+
+def upsert_user_profile(spark: SparkSession, layers: Layers, profile_base: str,
+                        objects: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
+    """Merge newly landed events into the per-user profile table (see ``merge_user_profile``)."""
+    at = at or run_stamp()
+    current = latest_version(spark, profile_base)
+    if current is None:
+        raise ValueError(f"no profile below {profile_base}")
+    appended = bronze_to_silver(spark, layers, only_new=True, objects=objects, at=at)
+    history = table_scan(spark, layers.silver, layers.fmt).where(F.col("processing_timestamp") != F.lit(at))
+    merged = merge_user_profile(table_scan(spark, current, layers.fmt), history, appended)
+    return table_scan(spark, replace_table(merged, profile_base, fmt=layers.fmt), layers.fmt)
+
+
 # Reference SQL (DuckDB dialect, over a view named silver_events).
 COMPACT_SILVER_SQL = (
     "SELECT user_id, event_type, item_id, event_timestamp, min(processing_timestamp) AS processing_timestamp "

@@ -63,3 +63,27 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def latest_version(spark: SparkSession, base: str, prefix: str = "v", before: str | None = None) -> str | None:
+    """Newest complete version folder below ``base``.
+
+    Version folders are named ``<prefix><sortable id>``; a version is
+    complete once its writer left ``_SUCCESS``.  With ``before``, only names
+    sorting below it count.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith(prefix) or (before is not None and name >= before):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or name > best[0]:
+            best = (name, status.getPath().toString())
+    return best[1] if best else None
