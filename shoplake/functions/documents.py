@@ -3,9 +3,11 @@
 Spark's variant parser reads the first JSON value of a text and ignores what
 follows it, so ``json_document`` adds a check that the whole text is exactly
 one JSON value, allowing white space around it.  Wrapping the text as the
-only element of an array catches text after a complete value; wrapping it as
-the value of an object catches a closing bracket that would end the array
-early.  Both checks stay inside the JVM.
+only element of an array catches text after a complete value.  The one way
+to fool that check is a ']' right after the value, closing the array early;
+for texts containing ']' the text is also parsed as the value of an object,
+which such text cannot pass.  Both checks stay inside the JVM, and most
+texts are parsed once.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ _JSON_SPACE = "[ \t\n\r]*"
 def json_document(text: Column) -> Column:
     """The text's single JSON value as a variant, or NULL when the text is not one."""
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     single = F.coalesce(F.array_size(F.try_variant_get(as_array, "$", "array<variant>")) == 1, F.lit(False))
-    return F.when(single & as_member.isNotNull(), F.try_variant_get(as_array, "$[0]", "variant"))
+    closes_early = F.when(~F.contains(text, F.lit("]")), F.lit(False)).otherwise(
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull())
+    return F.when(single & ~closes_early, F.try_variant_get(as_array, "$[0]", "variant"))
 
 
 def first_char(text: Column) -> Column:
@@ -47,8 +50,11 @@ def field_is_string(doc: Column, field: str) -> Column:
 
 
 def field_text(doc: Column, field: str) -> Column:
-    """A member's value as text: strings decoded, other values as JSON text, null as NULL."""
-    value = F.try_variant_get(doc, f"$.{field}", "variant")
+    """A member's value as text: strings decoded, other values as JSON text, null as NULL.
+
+    With an empty ``field`` the column itself is the value.
+    """
+    value = F.try_variant_get(doc, f"$.{field}", "variant") if field else doc
     kind = variant_kind(value)
     return (F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
             .when(kind.isin("OBJECT", "ARRAY"), F.to_json(value))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import field_is_string, field_text, json_document, variant_kind
+from ..functions.documents import field_is_string, json_document, variant_kind
 from ..schema import CONTRACT_FIELDS
 
 ACCEPTED = "accepted"
@@ -18,8 +18,29 @@ def media_type_ok(content_type: Column) -> Column:
     return content_type.isNull() | (media == "application/json") | media.rlike(r"^application/.*\+json$")
 
 
+def with_contract_outcome(requests: DataFrame, keep: tuple[str, ...], with_fields: bool = False) -> DataFrame:
+    """Add ``outcome``: 'accepted', 'malformed' or 'bad_<field>' for the first failing field.
+
+    The body is parsed once per row, in its own projection, and each field's
+    JSON type is read once; the outcome then only compares strings.  With
+    ``with_fields`` the four decoded field values are kept as well.
+    """
+    parsed = requests.select(*keep, "content_type", "body", json_document(F.col("body")).alias("_doc"))
+    typed = parsed.select(
+        *keep, "content_type", "body", "_doc", variant_kind(F.col("_doc")).alias("_kind"),
+        *[F.schema_of_variant(F.try_variant_get(F.col("_doc"), f"$.{f}", "variant")).alias(f"_type_{f}")
+          for f in CONTRACT_FIELDS])
+    outcome = F.when(~media_type_ok(F.col("content_type")) | F.col("body").isNull(), F.lit(MALFORMED))
+    outcome = outcome.when(F.coalesce(F.col("_kind") != "OBJECT", F.lit(True)), F.lit(MALFORMED))
+    for field in CONTRACT_FIELDS:
+        outcome = outcome.when(F.coalesce(F.col(f"_type_{field}") != "STRING", F.lit(True)), F.lit(f"bad_{field}"))
+    fields = [F.try_variant_get(F.col("_doc"), f"$.{f}", "string").alias(f) for f in CONTRACT_FIELDS] \
+        if with_fields else []
+    return typed.select(*keep, outcome.otherwise(F.lit(ACCEPTED)).alias("outcome"), *fields)
+
+
 def contract_outcome(body: Column, content_type: Column) -> Column:
-    """'accepted', 'malformed' or 'bad_<field>' for the first failing field."""
+    """The outcome as a single column expression (for use inside other projections)."""
     doc = json_document(body)
     outcome = F.when(~media_type_ok(content_type) | body.isNull(), F.lit(MALFORMED))
     outcome = outcome.when(F.coalesce(variant_kind(doc) != "OBJECT", F.lit(True)), F.lit(MALFORMED))
@@ -30,7 +51,7 @@ def contract_outcome(body: Column, content_type: Column) -> Column:
 
 def validate_contract(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Every request with its outcome; each resend is judged on its own."""
-    return requests.select(*keep, contract_outcome(F.col("body"), F.col("content_type")).alias("outcome"))
+    return with_contract_outcome(requests, keep)
 
 
 def project_contract(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "received_at")) -> DataFrame:
@@ -39,10 +60,8 @@ def project_contract(requests: DataFrame, keep: tuple[str, ...] = ("request_id",
     Strings are decoded and kept as sent: nothing trimmed, empty strings and
     unparseable times kept.  Unknown keys are dropped.
     """
-    judged = requests.select(*keep, "body", contract_outcome(F.col("body"), F.col("content_type")).alias("outcome"))
-    doc = json_document(F.col("body"))
-    return (judged.where(F.col("outcome") == ACCEPTED)
-            .select(*keep, *[field_text(doc, f).alias(f) for f in CONTRACT_FIELDS]))
+    judged = with_contract_outcome(requests, keep, with_fields=True)
+    return judged.where(F.col("outcome") == ACCEPTED).select(*keep, *CONTRACT_FIELDS)
 
 
 def ingest_report(judged: DataFrame) -> DataFrame:

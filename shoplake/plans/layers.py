@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
-from ..operators.ingest import ACCEPTED, contract_outcome, encode_json, object_name, project_contract
+from ..operators.ingest import ACCEPTED, encode_json, object_name, project_contract
 from ..operators.summary import count_by, distinct_events, sort_summary, summarize_events
 from ..schema import EVENT_KEY, GOLD_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure
@@ -144,7 +144,7 @@ def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False
     configure(spark)
     layers.require()
     at = at or run_stamp()
-    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
+    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt, spread=True)
     cleaned = clean_raw(objects, at)
     if only_new and table_exists(spark, layers.silver):
         cleaned = append_new_events(cleaned, table_scan(spark, layers.silver, layers.fmt))
@@ -185,7 +185,7 @@ def rebuild_from_bronze(spark: SparkSession, layers: Layers, objects: DataFrame
                         at: datetime | None = None) -> DataFrame:
     """Replace silver by all raw objects cleaned, then gold by counts over it."""
     configure(spark)
-    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
+    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt, spread=True)
     silver_path = replace_table(clean_raw(objects, at or run_stamp()).select(*SILVER_COLUMNS), layers.silver,
                                 fmt=layers.fmt)
     gold = summarize_events(table_scan(spark, silver_path, layers.fmt))
@@ -281,7 +281,7 @@ def merge_user_profile(old: DataFrame, history: DataFrame, new_events: DataFrame
 
 __all__ = [
     "ACCEPTED", "GOLD_KEY", "GOLD_TABLE", "Layers", "append_new_events", "backfill_days", "bronze_to_silver",
-    "clean_raw", "compact_silver", "contract_outcome", "daily_summary", "land_requests", "merge_counts",
+    "clean_raw", "compact_silver", "daily_summary", "land_requests", "merge_counts",
     "merge_user_profile", "publish_summary", "rebuild_from_bronze", "refresh", "replace_table", "silver_to_gold",
     "sort_summary", "user_profile", "with_event_date",
 ]

@@ -28,9 +28,13 @@ from .sources.catalog import preview
 from .sources.tables import read_table, table_scan
 
 
+# Raw objects and request bodies are JSON text, costly to parse per row.
+_TEXT_TABLES = ("bronze_objects", "collect_requests")
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, name, spread=name in _TEXT_TABLES)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,14 +20,13 @@ def _null_variant() -> Column:
     return F.try_parse_json(F.lit(None).cast("string"))
 
 
-def _events_of(content: Column) -> Column:
-    """Array of event objects in one object's text.
+def _events_from(content: Column, doc: Column) -> Column:
+    """Array of event objects in one object's text, given its parsed document.
 
     An object gives itself; an array gives its elements that are objects;
     blank text gives nothing; text that is not exactly one JSON value, or a
     bare scalar, gives a single unreadable (NULL) event.
     """
-    doc = json_document(content)
     kind = variant_kind(doc)
     elements = F.try_variant_get(doc, "$", "array<variant>")
     return (F.when(is_blank(content) | content.isNull(), F.filter(F.array(_null_variant()), lambda e: F.lit(False)))
@@ -36,6 +35,10 @@ def _events_of(content: Column) -> Column:
             .otherwise(F.array(_null_variant())))
 
 
+def _events_of(content: Column) -> Column:
+    return _events_from(content, json_document(content))
+
+
 def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
                 with_position: bool = False, with_readable: bool = False) -> DataFrame:
     """One row per event in the raw objects, fields as nullable strings.
@@ -45,16 +48,21 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
     and a repeated key keeps its last value.  ``keep`` names object columns
     to carry along; ``with_position`` adds the event's index in its object and
     ``with_readable`` whether the object's text was valid JSON.
+
+    Each object's text is parsed once, in its own projection; the events are
+    then exploded and each field's value read once.
     """
-    exploded = objects.select(
-        *keep,
-        F.posexplode(_events_of(F.col("content"))).alias("position", "_event"),
-        *( [json_document(F.col("content")).isNotNull().alias("readable")] if with_readable else []),
-    )
-    fields = [field_text(F.col("_event"), f).alias(f) for f in CONTRACT_FIELDS]
+    parsed = objects.select(*keep, F.col("content").alias("_content"),
+                            json_document(F.col("content")).alias("_doc"))
+    exploded = parsed.select(
+        *keep, F.posexplode(_events_from(F.col("_content"), F.col("_doc"))).alias("position", "_event"),
+        *([F.col("_doc").isNotNull().alias("readable")] if with_readable else []))
+    values = exploded.select(
+        *keep, "position", *(["readable"] if with_readable else []),
+        *[F.try_variant_get(F.col("_event"), f"$.{f}", "variant").alias(f"_v_{f}") for f in CONTRACT_FIELDS])
     extra = ["position"] if with_position else []
     extra += ["readable"] if with_readable else []
-    return exploded.select(*keep, *extra, *fields)
+    return values.select(*keep, *extra, *[field_text(F.col(f"_v_{f}"), "").alias(f) for f in CONTRACT_FIELDS])
 
 
 def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
