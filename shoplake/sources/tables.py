@@ -66,10 +66,19 @@ def table_append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: t
     writer.save(path)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as file listings report it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
+
+
 def reads_path(df: DataFrame, path: str) -> bool:
     """True when the plan of ``df`` reads files below ``path``."""
-    target = path.rstrip("/").removeprefix("file:")
-    return any(f.removeprefix("file:").startswith(target + "/") for f in df.inputFiles())
+    spark = df.sparkSession
+    target = qualify(spark, path)
+    return any(qualify(spark, f).startswith(target + "/") for f in df.inputFiles())
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
