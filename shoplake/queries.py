@@ -112,7 +112,7 @@ def bronze_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.bronze_silver_reconcile(cleaned, _t(spark, folder, "silver_events"))
 
 
-def stream_late_events_batch(spark: SparkSession, folder: str) -> DataFrame:
+def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows more than a day behind the newest event time of earlier objects (one batch)."""
     from .streaming.incremental import late_rows
     return late_rows(_t(spark, folder, "bronze_objects"))[0]
