@@ -41,12 +41,13 @@ def bronze_quality_report(objects: DataFrame) -> DataFrame:
 
     A kept row repeats when its event key occurred in an earlier kept row,
     ordering rows by write time, object name and position in the object.
-    Per key only the earliest occurrence is found (a min aggregate), and
+    The earliest occurrence of a key has the key's smallest write time, so
+    its day is the day of that minimum (ties share an instant, hence a day);
     repeats per day are the kept rows less the first occurrences.
     """
     day = utc_date(F.col("written_at"))
     n_objects = objects.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_objects"))
-    rows = (read_bronze(objects, keep=("object_name", "written_at"), with_position=True)
+    rows = (read_bronze(objects, keep=("written_at",))
             .withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
             .withColumn("day", day))
     all_null = F.coalesce(*[F.col(f) for f in CONTRACT_FIELDS]).isNull()
@@ -58,8 +59,8 @@ def bronze_quality_report(objects: DataFrame) -> DataFrame:
         F.count_if(no_user).alias("n_null_user"), F.count_if(bad_time).alias("n_bad_time"),
         F.count_if(kept).alias("n_kept"))
     firsts = (rows.where(kept)
-              .groupBy(*_KEY).agg(F.min(F.struct("written_at", "object_name", "position", "day")).alias("first"))
-              .groupBy(F.col("first.day").alias("day")).agg(F.count(F.lit(1)).alias("n_first")))
+              .groupBy(*_KEY).agg(F.min("written_at").alias("first_written"))
+              .groupBy(utc_date(F.col("first_written")).alias("day")).agg(F.count(F.lit(1)).alias("n_first")))
     report = (n_objects.join(counts, "day", "left").join(firsts, "day", "left")
               .na.fill(0, ["n_rows", "n_unreadable", "n_null_user", "n_bad_time", "n_kept", "n_first"]))
     return report.select(

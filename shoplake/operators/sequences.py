@@ -35,24 +35,30 @@ def with_predecessor(df: DataFrame, partition: list[str], order: list[str], carr
     Rows are ordered within ``partition`` by ``order`` (ascending, NULLs
     first); the first column of ``order`` must be the event timestamp.  The
     first row of a partition gets NULLs and ``has_prev`` false.
+
+    One window sort per (partition, bucket) gives each row its in-bucket
+    predecessor and the bucket's last values; the first row of each bucket
+    then stands for the bucket in a small summary, where a window over the
+    partition's buckets finds the previous bucket's last values.
     """
     b = "_bucket"
     rows = df.withColumn(b, _bucket(F.col(order[0]), bucket_seconds))
     w = Window.partitionBy(*partition, b).orderBy(*_ordering(order))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("_rn", F.row_number().over(w))
     for c in carry:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last = (rows.groupBy(*partition, b)
-            .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"c_{c}") for c in carry])).alias("_last")))
-    prev_bucket = (last.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*partition).orderBy(b)))
-                   .select(*partition, b, "_prev_last"))
-    joined = rows.join(prev_bucket, [*partition, b])
+        rows = (rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
+                .withColumn(f"_last_{c}", F.last(c).over(whole)))
+    per_bucket = Window.partitionBy(*partition).orderBy(b)
+    prev_bucket = rows.where(F.col("_rn") == 1).select(
+        *partition, b, *[F.lag(f"_last_{c}").over(per_bucket).alias(f"_prev_{c}") for c in carry],
+        F.lag(F.lit(True)).over(per_bucket).alias("_has_prev_bucket"))
+    out = rows.join(prev_bucket, [*partition, b])
     first = F.col("_rn") == 1
-    out = joined
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_prev_last.c_{c}")).otherwise(F.col(f"_lag_{c}")))
-    out = out.withColumn("has_prev", ~first | F.col("_prev_last").isNotNull())
-    return out.drop(b, "_rn", "_prev_last", *[f"_lag_{c}" for c in carry])
+        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}")))
+    out = out.withColumn("has_prev", ~first | F.col("_has_prev_bucket").isNotNull())
+    return out.drop(b, "_rn", "_has_prev_bucket", *[f"_{k}_{c}" for c in carry for k in ("lag", "last", "prev")])
 
 
 def _running_max(df: DataFrame, partition: list[str], order: list[str], value: str, name: str,
