@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def user_item_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def user_item_components(silver: DataFrame) -> DataFrame:
     """Connected components of the user-item graph, labelled by their smallest item.
 
     Min-label propagation: every item starts with its own id; each round a
     user takes the smallest label of its items and an item the smallest label
     of its users, until no label changes.  A user with many items is a
-    grouped minimum, so hot users are combined map-side.
+    grouped minimum, so hot users are combined map-side.  Rounds continue
+    until nothing changes, which takes at most the graph's diameter.
     """
     spark = silver.sparkSession
     checkpoint_root(spark)
     edges = (silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
              .checkpoint())
     items = edges.select("item_id").distinct().withColumn("label", F.col("item_id"))
-    for rnd in range(max_rounds):
+    while True:
         users = (edges.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label")))
         new_items = (edges.join(users, "user_id").groupBy("item_id").agg(F.min("label").alias("label")))
         new_items = new_items.checkpoint()
@@ -85,4 +86,6 @@ def damped_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
         dangling_mass = stats["mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"rank did not converge to {tol} in {max_rounds} rounds")
     return rank.select(F.col("node").alias("item_id"), F.col("r").alias("rank"))

@@ -70,7 +70,7 @@ def replace_table(df: DataFrame, base: str, name: str | None = None, fmt: str =
 # -- collection ---------------------------------------------------------------
 
 def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
-                  salt: str | None = None, max_attempts: int = 8) -> DataFrame:
+                  salt: str | None = None, max_attempts: int = 8, partitioned: bool = True) -> DataFrame:
     """Judge requests and append each accepted one to the raw store as an object.
 
     Requests already landed (their request_id is in the raw store) are
@@ -78,6 +78,11 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     checked for collisions against each other and the store; a collision
     re-draws the suffix.  Returns the landed rows: request_id, object_name
     and the four fields.
+
+    A new store is partitioned by ``written_date`` when ``partitioned``.  An
+    object is written at its request's arrival time, so against a
+    partitioned store both checks read only the arrival dates of the
+    incoming requests.
     """
     if not raw_path:
         raise ValueError("the raw location is not configured")
@@ -87,6 +92,10 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     salt = salt or uuid.uuid4().hex
     accepted = project_contract(requests, keep=("request_id", "received_at", "content_type"))
     existing = table_scan(spark, raw_path, fmt) if table_exists(spark, raw_path) else None
+    by_date = existing is None and partitioned or existing is not None and "written_date" in existing.columns
+    if existing is not None and by_date:
+        days = [r[0] for r in requests.select(utc_date(F.col("received_at")).alias("d")).distinct().collect()]
+        existing = existing.where(F.col("written_date").isin(days))
     if existing is not None:
         landed_ids = existing.where(F.col("request_id").isNotNull()).select("request_id")
         accepted = accepted.join(landed_ids, "request_id", "left_anti")
@@ -114,7 +123,9 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     objects = named.select(
         "object_name", F.col("received_at").alias("written_at"),
         F.lit("application/json").alias("content_type"), encode_json(named).alias("content"), "request_id")
-    table_append(objects, raw_path, fmt)
+    if by_date:
+        objects = objects.withColumn("written_date", utc_date(F.col("written_at")))
+    table_append(objects, raw_path, fmt, partition_by=("written_date",) if by_date else ())
     return named.select("request_id", "object_name", "user_id", "event_type", "item_id", "timestamp")
 
 
@@ -126,12 +137,24 @@ def clean_raw(objects: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def append_new_events(cleaned: DataFrame, silver: DataFrame | None) -> DataFrame:
-    """Cleaned rows whose event key silver does not hold yet (NULLs equal)."""
+    """Cleaned rows whose event key silver does not hold yet (NULLs equal).
+
+    When silver is partitioned by ``event_date``, only the silver dates that
+    occur among the new rows are read: the dates (one per calendar day, so
+    bounded by the span of the new rows, not their number) are collected
+    and become a partition filter, and the date joins with the key.
+    """
     if silver is None:
         return cleaned
-    old = silver.select(*EVENT_KEY)
-    cond = [cleaned[k].eqNullSafe(old[k]) for k in EVENT_KEY]
-    return cleaned.join(old, cond, "left_anti")
+    if "event_date" not in silver.columns:
+        old = silver.select(*EVENT_KEY)
+        cond = [cleaned[k].eqNullSafe(old[k]) for k in EVENT_KEY]
+        return cleaned.join(old, cond, "left_anti")
+    new = cleaned.withColumn("_date", utc_date(F.col("event_timestamp")))
+    dates = [r[0] for r in new.select("_date").distinct().collect()]
+    old = silver.where(F.col("event_date").isin(dates)).select(*EVENT_KEY, "event_date")
+    cond = [new["_date"] == old["event_date"]] + [new[k].eqNullSafe(old[k]) for k in EVENT_KEY]
+    return new.join(old, cond, "left_anti").drop("_date")
 
 
 def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False,
