@@ -129,6 +129,24 @@ def silver_constraint_check(silver: DataFrame) -> DataFrame:
     return nulls.unionByName(repeats)
 
 
+class SilverConstraintError(ValueError):
+    """Silver broke one of its promises; readers must not rely on it yet."""
+
+
+def require_valid_silver(silver: DataFrame, show: int = 20) -> DataFrame:
+    """Fail the run when silver breaks a promise; otherwise return silver unchanged.
+
+    Only a bounded sample of the violations (``show`` rows) and their counts
+    per problem reach the driver.
+    """
+    problems = silver_constraint_check(silver)
+    counts = {r["problem"]: r["n"] for r in problems.groupBy("problem").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts:
+        sample = [r.asDict() for r in problems.limit(show).collect()]
+        raise SilverConstraintError(f"silver breaks its promises: {counts}; for example {sample}")
+    return silver
+
+
 def gold_overcount(silver: DataFrame) -> DataFrame:
     """How far plain row counts overstate distinct events per (user, type)."""
     per_key = silver.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n"))

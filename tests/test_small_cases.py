@@ -133,3 +133,18 @@ def test_read_bronze_odd_objects(spark):
         ("o3", None, None, None, None), ("o6", None, None, None, None),
         ("o7", "1234", "true", '{"a":[1]}', None), ("o8", "y", None, None, None),
         ("o9", None, None, None, None)])
+
+
+def test_invalid_silver_fails_the_run(spark):
+    from shoplake.operators.quality import SilverConstraintError, require_valid_silver, silver_constraint_check
+    configure(spark)
+    ddl = SILVER_DDL + ", processing_timestamp timestamp"
+    good = spark.createDataFrame([("u", "view_item", "i", T0, T0)], ddl)
+    assert require_valid_silver(good) is good
+    bad = spark.createDataFrame([("u", "view_item", "i", T0, T0), ("u", "view_item", "i", T0, T0),
+                                 ("u", "view_item", "i", T0, T0), (None, "x", None, T0, T0),
+                                 ("v", None, None, None, T0), ("w", None, None, T0, None)], ddl)
+    problems = sorted(r.problem for r in silver_constraint_check(bad).collect())
+    assert problems == ["null_event_time", "null_processing_time", "null_user", "repeated_row", "repeated_row"]
+    with pytest.raises(SilverConstraintError):
+        require_valid_silver(bad)

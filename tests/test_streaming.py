@@ -109,3 +109,18 @@ def test_stream_collect_lands_each_request_once(spark, sf01, tmp_path):
     latest = S.latest_version(spark, str(tmp_path / "outcomes"))
     counts = {r.outcome: r.n_requests for r in spark.read.parquet(latest).collect()}
     assert sum(counts.values()) == len(requests)
+
+
+def test_watermark_dedupe_and_stream_sessions(spark, sf01, tmp_path, objects_stream):
+    landing, checkpoint, slices = objects_stream
+    for i in slices:
+        out = S.stream_dedupe_watermark(spark, landing, str(tmp_path / "dedupe"), checkpoint,
+                                        max_files_per_trigger=1)
+    rows = out.collect()
+    keys = [tuple(r) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert set(keys) <= {(u, e, i, t.replace(tzinfo=None)) for u, e, i, t in
+                         rawref.cleaned_keys(rawref.rows(sf01, "bronze_objects"))}
+    sessions = S.stream_sessions(spark, landing, str(tmp_path / "sessions"), str(tmp_path / "ckpt2"))
+    for r in sessions.collect():
+        assert r.session_start <= r.first_event <= r.last_event < r.session_end and r.n_events >= 1
