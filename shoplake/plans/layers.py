@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
-from ..operators.ingest import ACCEPTED, encode_json, object_name, project_contract
-from ..operators.summary import count_by, distinct_events, sort_summary, summarize_events
-from ..schema import EVENT_KEY, GOLD_KEY, SILVER_COLUMNS
+from ..operators.ingest import encode_json, object_name, project_contract
+from ..operators.summary import count_by, distinct_events, summarize_events
+from ..schema import EVENT_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure
 from ..sources.bronze import read_bronze
 from ..sources.catalog import create_namespace, register_external, sql_select
@@ -302,12 +302,6 @@ def merge_user_profile(old: DataFrame, history: DataFrame, new_events: DataFrame
         add("n_events"), add("n_purchases"), add("n_items"))
 
 
-__all__ = [
-    "ACCEPTED", "GOLD_KEY", "GOLD_TABLE", "Layers", "append_new_events", "backfill_days", "bronze_to_silver",
-    "clean_raw", "compact_silver", "daily_summary", "land_requests", "merge_counts",
-    "merge_user_profile", "publish_summary", "rebuild_from_bronze", "refresh", "replace_table", "silver_to_gold",
-    "sort_summary", "user_profile", "with_event_date",
-]
 
 
 def upsert_daily_summary(spark: SparkSession, layers: Layers, summary_base: str,

@@ -9,14 +9,11 @@ checkpoint root, never into the input folder.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.time import parse_event_time as parse_event_time_col
 from .operators import activity, approx, funnels, graph, models, quality, sequences
-from .operators.clean import run_stamp
 from .operators.ingest import ingest_report as _ingest_report
 from .operators.ingest import validate_contract as _validate
 from .operators.summary import distinct_events, summarize_distinct_events

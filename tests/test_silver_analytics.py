@@ -6,7 +6,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 import rawref
 from shoplake import queries as Q
