@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, durable
 
 
 def user_item_components(silver: DataFrame) -> DataFrame:
@@ -25,13 +25,12 @@ def user_item_components(silver: DataFrame) -> DataFrame:
     """
     spark = silver.sparkSession
     checkpoint_root(spark)
-    edges = (silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
-             .checkpoint())
+    edges = durable(silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct())
     items = edges.select("item_id").distinct().withColumn("label", F.col("item_id"))
     while True:
         users = (edges.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label")))
         new_items = (edges.join(users, "user_id").groupBy("item_id").agg(F.min("label").alias("label")))
-        new_items = new_items.checkpoint()
+        new_items = durable(new_items)
         changed = (new_items.alias("n").join(items.alias("o"), "item_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         items = new_items
@@ -58,11 +57,11 @@ def damped_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
     if n == 0:
         return nodes.select(F.col("node").alias("item_id"), F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-            .checkpoint())
-    flagged = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-               .select("node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling")).checkpoint())
-    rank = flagged.withColumn("r", F.lit(1.0 / n)).checkpoint()
+    norm = durable(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
+    flagged = durable(nodes.join(has_out, "node", "left")
+                      .select("node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling")))
+    rank = durable(flagged.withColumn("r", F.lit(1.0 / n)))
     dangling_mass = rank.where("dangling").agg(F.sum("r")).collect()[0][0] or 0.0
     cached = []
     for rnd in range(max_rounds):
@@ -73,7 +72,7 @@ def damped_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
                     .select("node", "dangling", "old",
                             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r")))
         if (rnd + 1) % checkpoint_every == 0:
-            new_rank = new_rank.checkpoint()
+            new_rank = durable(new_rank)
             for c in cached:
                 c.unpersist()
             cached = []

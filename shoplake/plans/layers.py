@@ -22,7 +22,7 @@ from ..operators.clean import clean_events, run_stamp
 from ..operators.ingest import encode_json, object_name, project_contract
 from ..operators.summary import count_by, distinct_events, summarize_events
 from ..schema import EVENT_KEY, SILVER_COLUMNS
-from ..session import checkpoint_root, configure
+from ..session import checkpoint_root, configure, durable
 from ..sources.bronze import read_bronze
 from ..sources.catalog import create_namespace, register_external, sql_select
 from ..sources.tables import latest_version, table_append, table_exists, table_scan
@@ -101,8 +101,8 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
         accepted = accepted.join(landed_ids, "request_id", "left_anti")
     # Fixed before writing: the checkpoint keeps the rows that were landed
     # even after the raw store (which the anti-join reads) has grown.
-    named = accepted.withColumn("attempt", F.lit(0)).withColumn(
-        "object_name", object_name(F.col("received_at"), F.col("request_id"), salt)).checkpoint()
+    named = durable(accepted.withColumn("attempt", F.lit(0)).withColumn(
+        "object_name", object_name(F.col("received_at"), F.col("request_id"), salt)))
     for _ in range(max_attempts):
         taken = named.groupBy("object_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         clashes = named.join(taken, "object_name", "left_semi")
@@ -117,7 +117,7 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
                  .withColumn("object_name", object_name(F.col("received_at"), F.col("request_id"), salt,
                                                         F.col("attempt")))
                  .drop("bump"))
-        named = named.checkpoint()
+        named = durable(named)
     else:
         raise RuntimeError("could not draw unique object names")
     objects = named.select(

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need for correct results.  Event times are UTC and the
 # contract's JSON rule keeps the last value of a repeated key.
@@ -65,3 +65,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder, lineage cut.
+
+    The rows are cached while the checkpoint is written, since saving an
+    uncached plan computes it a second time.  The result survives the loss
+    of executors, unlike a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
