@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
@@ -30,23 +30,24 @@ def approx_events_per_user_quantiles(events: DataFrame, accuracy: int = 10_000)
 
 
 def approx_heavy_items(events: DataFrame, min_share: float = 0.005, slack: float = 0.8) -> DataFrame:
-    """Items with at least ``min_share`` of all views, in one bounded-memory pass.
-
-    Each partition keeps a Misra-Gries summary (``freqItems``) of at most
-    1/(``slack`` * ``min_share``) counters, so every item above the share is a
-    candidate.  Candidates, a list of bounded length, are then counted exactly
-    and kept when they reach the midpoint between the two shares.
+    """Items with at least ``min_share`` of all views, in bounded memory.
+
+    Pass one keeps a Misra-Gries summary per partition (``freqItems``) of at
+    most 1/(``slack`` * ``min_share``) counters, so every item above the
+    share is a candidate and the candidate list is bounded.  Pass two counts
+    the candidates exactly and, in the same aggregation, all views (other
+    items fall into one NULL group); candidates reaching the midpoint
+    between the two shares are kept.
     """
     views = events.where((F.col("event_type") == VIEW) & F.col("item_id").isNotNull()).select("item_id")
-    support = min_share * slack
-    candidates = views.stat.freqItems(["item_id"], support).collect()[0][0]
-    total = views.count()
-    if not candidates or total == 0:
-        return views.limit(0).select("item_id", F.lit(0.0).alias("estimated_views"))
-    cutoff = total * min_share * (1 + slack) / 2
-    counted = (views.where(F.col("item_id").isin(list(candidates)))
-               .groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("estimated_views")))
-    return counted.where(F.col("estimated_views") >= cutoff)
+    candidates = list(views.stat.freqItems(["item_id"], min_share * slack).collect()[0][0])
+    bucket = F.when(F.col("item_id").isin(candidates), F.col("item_id")) if candidates else F.lit(None)
+    counts = views.groupBy(bucket.cast("string").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    cutoff = total * F.lit(min_share * (1 + slack) / 2)
+    return (counts.withColumn("_cutoff", cutoff)
+            .where(F.col("item_id").isNotNull() & (F.col("n") >= F.col("_cutoff")))
+            .select("item_id", F.col("n").cast("double").alias("estimated_views")))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
