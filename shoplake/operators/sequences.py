@@ -90,10 +90,12 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800,
     starts = with_prev.withColumn(
         "_start", F.when(~F.col("has_prev") | (gap > gap_seconds), F.col("event_timestamp")))
     assigned = _running_max(starts, ["user_id"], order, "_start", "session_start", bucket_seconds)
-    return assigned.groupBy("user_id", "session_start").agg(
-        F.max("event_timestamp").alias("session_end"), F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.max(F.coalesce(F.col("event_type") == PURCHASE, F.lit(False))).alias("has_purchase"))
+    per_item = assigned.groupBy("user_id", "session_start", "item_id").agg(
+        F.max("event_timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.max(F.coalesce(F.col("event_type") == PURCHASE, F.lit(False))).alias("bought"))
+    return per_item.groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("n_events"),
+        F.count("item_id").alias("n_items"), F.max("bought").alias("has_purchase"))
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:

@@ -270,11 +270,17 @@ def merge_counts(old: DataFrame, delta: DataFrame, keys: list[str], value: str)
 
 
 def user_profile(events: DataFrame) -> DataFrame:
-    """Per user: first and last event time, events, purchases and distinct items."""
-    return events.groupBy("user_id").agg(
-        F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
-        F.count_distinct("item_id").alias("n_items"))
+    """Per user: first and last event time, events, purchases and distinct items.
+
+    Two grouped aggregates (per user and item, then per user) count distinct
+    items without replicating rows.
+    """
+    per_item = events.groupBy("user_id", "item_id").agg(
+        F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_type") == "purchase").alias("p"))
+    return per_item.groupBy("user_id").agg(
+        F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"), F.sum("n").alias("n_events"),
+        F.sum("p").alias("n_purchases"), F.count("item_id").alias("n_items"))
 
 
 def merge_user_profile(old: DataFrame, history: DataFrame, new_events: DataFrame) -> DataFrame:
