@@ -1,6 +1,6 @@
 """Graph jobs over events, as iterated joins and aggregates.
 
-Both algorithms run in rounds of DataFrame joins.  Lineage is cut with
+Both algorithms run in rounds of DataFrame joins and grouped aggregates.  Lineage is cut with
 ``checkpoint()`` into the cluster's checkpoint folder every few rounds so
 plans stay small, and the driver only sees one number per round (how many
 labels changed, or how far the ranks moved).
@@ -14,31 +14,54 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, durable
 
 
+_ITEM, _USER = "\u0000", "\u0001"
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the node's smallest neighbour (or itself)."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    return (both.join(low, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    low = down.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = down.join(low, "src")
+    spokes = linked.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    hub = low.select("src", F.col("m").alias("dst"))
+    return spokes.unionByName(hub).distinct()
+
+
 def user_item_components(silver: DataFrame) -> DataFrame:
     """Connected components of the user-item graph, labelled by their smallest item.
 
-    Min-label propagation: every item starts with its own id; each round a
-    user takes the smallest label of its items and an item the smallest label
-    of its users, until no label changes.  A user with many items is a
-    grouped minimum, so hot users are combined map-side.  Rounds continue
-    until nothing changes, which takes at most the graph's diameter.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    the edge set into stars around each component's smallest node; the
+    number of rounds grows with the logarithm of the graph size, not its
+    diameter.  Items are prefixed so that they sort before users, which
+    makes a component's smallest node its smallest item.  Each round is a
+    few joins and grouped minimums (hot nodes are combined map-side), and
+    one count per round tells the driver whether the stars are final.  Each
+    round's edges are checkpointed, so plans stay one round deep.
     """
     spark = silver.sparkSession
     checkpoint_root(spark)
-    edges = durable(silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct())
-    items = edges.select("item_id").distinct().withColumn("label", F.col("item_id"))
+    pairs = silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    edges = durable(pairs.select(F.concat(F.lit(_USER), "user_id").alias("src"),
+                                 F.concat(F.lit(_ITEM), "item_id").alias("dst")))
     while True:
-        users = (edges.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label")))
-        new_items = (edges.join(users, "user_id").groupBy("item_id").agg(F.min("label").alias("label")))
-        new_items = durable(new_items)
-        changed = (new_items.alias("n").join(items.alias("o"), "item_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        items = new_items
-        if changed == 0:
+        edges = durable(_small_star(_large_star(edges)))
+        # A star forest (every edge points from a node to its component's
+        # root, and no root has a parent) is the fixed point.
+        if edges.select("dst").intersect(edges.select("src")).limit(1).count() == 0:
             break
-    users = (edges.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("component")))
-    sizes = users.groupBy("component").agg(F.count(F.lit(1)).alias("component_users"))
-    return users.join(sizes, "component").select("user_id", "component", "component_users")
+    labels = edges.where(F.col("src").startswith(_USER)).select(
+        F.expr("substring(src, 2)").alias("user_id"), F.expr("substring(dst, 2)").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_users"))
+    return labels.join(sizes, "component").select("user_id", "component", "component_users")
 
 
 def damped_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
