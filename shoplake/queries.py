@@ -163,21 +163,27 @@ def gold_overcount(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gold_overcount(_t(spark, folder, "silver_events"))
 
 
+def _lake_namespace(spark: SparkSession, base: str) -> None:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS lake LOCATION '{base}/lake.db'")
+
+
 def compact_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rewritten with one row per event key, first copy kept, switched by name."""
     configure(spark)
     base = work_dir(spark, "compact")
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS lake LOCATION '" + base + "/lake.db'")
-    path = L.replace_table(L.compact_silver(_t(spark, folder, "silver_events")), f"{base}/silver", "lake.silver_compacted")
+    _lake_namespace(spark, base)
+    path = L.replace_table(L.compact_silver(_t(spark, folder, "silver_events")), f"{base}/silver",
+                           "lake.silver_compacted")
     return table_scan(spark, path)
 
 
 def partition_silver_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rewritten with one folder per UTC event date."""
+    """Silver rewritten with one folder per UTC event date, switched by name."""
     configure(spark)
     base = work_dir(spark, "partition")
+    _lake_namespace(spark, base)
     path = L.replace_table(L.with_event_date(_t(spark, folder, "silver_events")), f"{base}/silver",
-                           partition_by=("event_date",))
+                           "lake.silver_by_date", partition_by=("event_date",))
     return table_scan(spark, path).select(*SILVER_COLUMNS, "event_date")
 
 

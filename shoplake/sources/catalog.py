@@ -19,22 +19,32 @@ def _table_type(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"].strip().upper() if rows else "EXTERNAL"
 
 
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(name))
+
+
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Bind, or rebind, a table name to existing files without copying them.
 
-    An existing external table is pointed at the new location in one catalog
-    update, so readers by name never see a missing table; its files stay.
-    A managed table of that name is refused, since dropping it would delete
-    its data.
+    An existing unpartitioned external table is pointed at the new location
+    in one catalog update, so readers by name never see a missing table; its
+    files stay.  A partitioned table keeps one location per partition, so it
+    is dropped (its files stay) and created again over the new files, and
+    its partitions are recovered from the folder names.  A managed table of
+    that name is refused, since dropping it would delete its data.
     """
     kind = _table_type(spark, name)
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; refusing to rebind it")
-    if kind is None:
-        spark.catalog.createTable(name, path=path, source=fmt)
-    else:
+    if kind is not None and not _is_partitioned(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
+        return name
+    if kind is not None:
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
+    if _is_partitioned(spark, name):
+        spark.catalog.recoverPartitions(name)
     return name
 
 
