@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
-from ..operators.ingest import encode_json, object_name, project_contract
+from ..operators.ingest import encode_json, ingest_report, object_name, project_contract, validate_contract
 from ..operators.summary import count_by, distinct_events, summarize_events
 from ..schema import EVENT_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure, durable
@@ -70,7 +70,8 @@ def replace_table(df: DataFrame, base: str, name: str | None = None, fmt: str =
 # -- collection ---------------------------------------------------------------
 
 def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
-                  salt: str | None = None, max_attempts: int = 8, partitioned: bool = True) -> DataFrame:
+                  salt: str | None = None, max_attempts: int = 8, partitioned: bool = True,
+                  report_base: str | None = None) -> DataFrame:
     """Judge requests and append each accepted one to the raw store as an object.
 
     Requests already landed (their request_id is in the raw store) are
@@ -82,7 +83,8 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     A new store is partitioned by ``written_date`` when ``partitioned``.  An
     object is written at its request's arrival time, so against a
     partitioned store both checks read only the arrival dates of the
-    incoming requests.
+    incoming requests.  With ``report_base`` the requests per outcome are
+    written there as a new version, for the producers.
     """
     if not raw_path:
         raise ValueError("the raw location is not configured")
@@ -126,6 +128,8 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     if by_date:
         objects = objects.withColumn("written_date", utc_date(F.col("written_at")))
     table_append(objects, raw_path, fmt, partition_by=("written_date",) if by_date else ())
+    if report_base:
+        replace_table(ingest_report(validate_contract(requests, keep=())), report_base, fmt=fmt)
     return named.select("request_id", "object_name", "user_id", "event_type", "item_id", "timestamp")
 
 
@@ -185,15 +189,17 @@ def backfill_days(spark: SparkSession, layers: Layers, objects: DataFrame, first
 
 # -- silver to gold and publishing ----------------------------------------------
 
-def silver_to_gold(spark: SparkSession, layers: Layers, distinct: bool = False) -> str:
+def silver_to_gold(spark: SparkSession, layers: Layers, distinct: bool = False, name: str | None = None) -> str:
     """Recount gold over all of silver into a new version folder, rows sorted.
 
-    Returns the folder.  Publishing it by name is a separate step.
+    Returns the folder.  With ``name`` the catalog table is switched to the
+    new folder once it is complete, so readers by name never see a partial
+    gold; otherwise publishing by name is a separate step.
     """
     configure(spark)
     silver = table_scan(spark, layers.silver, layers.fmt)
     gold = summarize_events(distinct_events(silver) if distinct else silver)
-    return replace_table(gold, layers.gold, fmt=layers.fmt)
+    return replace_table(gold, layers.gold, name=name, fmt=layers.fmt)
 
 
 def publish_summary(spark: SparkSession, gold_path: str, name: str = GOLD_TABLE, fmt: str = "parquet",

@@ -21,7 +21,7 @@ from .plans import layers as L
 from .schema import SILVER_COLUMNS
 from .session import configure, work_dir
 from .sources.bronze import read_bronze as _read_bronze
-from .sources.catalog import preview
+from .sources.catalog import create_namespace, preview
 from .sources.tables import read_table, table_scan
 
 
@@ -51,9 +51,9 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every accepted request as a raw object in a new raw store."""
-    raw = f"{work_dir(spark, 'collect')}/raw"
-    return L.land_requests(_t(spark, folder, "collect_requests"), raw)
+    """Land every accepted request as a raw object in a new raw store, with a report per outcome."""
+    base = work_dir(spark, "collect")
+    return L.land_requests(_t(spark, folder, "collect_requests"), f"{base}/raw", report_base=f"{base}/reports")
 
 
 def rejections_by_replica(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,11 +129,12 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold recounted from every silver row, written sorted."""
+    """Gold recounted from every silver row, written sorted; the gold table name switches to it."""
     configure(spark)
     base = work_dir(spark, "silver-to-gold")
     layers = L.Layers(raw="-", silver=f"{folder.rstrip('/')}/silver_events.parquet", gold=f"{base}/gold")
-    return table_scan(spark, L.silver_to_gold(spark, layers))
+    create_namespace(spark, "analytics", f"{base}/analytics.db")
+    return table_scan(spark, L.silver_to_gold(spark, layers, name=L.GOLD_TABLE))
 
 
 def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
