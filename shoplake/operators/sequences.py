@@ -28,6 +28,19 @@ def _ordering(order: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def _attach(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a per-(partition, bucket) summary back to the rows.
+
+    Null-safe equality adds no inferred IS NOT NULL filters, so the rows and
+    the summary keep identical subtrees below the window and adaptive
+    execution can share their shuffles instead of running them twice.
+    """
+    renamed = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[c for c in summary.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    return rows.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+
+
 def with_predecessor(df: DataFrame, partition: list[str], order: list[str], carry: list[str],
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the previous row.
@@ -53,7 +66,7 @@ def with_predecessor(df: DataFrame, partition: list[str], order: list[str], carr
     prev_bucket = rows.where(F.col("_rn") == 1).select(
         *partition, b, *[F.lag(f"_last_{c}").over(per_bucket).alias(f"_prev_{c}") for c in carry],
         F.lag(F.lit(True)).over(per_bucket).alias("_has_prev_bucket"))
-    out = rows.join(prev_bucket, [*partition, b])
+    out = _attach(rows, prev_bucket, [*partition, b])
     first = F.col("_rn") == 1
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}")))
@@ -72,7 +85,7 @@ def _running_max(df: DataFrame, partition: list[str], order: list[str], value: s
     before = (per_bucket.withColumn("_before", F.max("_bucket_max").over(
         Window.partitionBy(*partition).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
         .select(*partition, b, "_before"))
-    out = rows.join(before, [*partition, b]).withColumn(name, F.greatest("_in_bucket", "_before"))
+    out = _attach(rows, before, [*partition, b]).withColumn(name, F.greatest("_in_bucket", "_before"))
     return out.drop(b, "_in_bucket", "_before")
 
 
