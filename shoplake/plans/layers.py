@@ -140,13 +140,14 @@ def clean_raw(objects: DataFrame, at: datetime | None = None) -> DataFrame:
     return clean_events(read_bronze(objects), at)
 
 
-def append_new_events(cleaned: DataFrame, silver: DataFrame | None) -> DataFrame:
+def append_new_events(cleaned: DataFrame, silver: DataFrame | None, dates: list | None = None) -> DataFrame:
     """Cleaned rows whose event key silver does not hold yet (NULLs equal).
 
     When silver is partitioned by ``event_date``, only the silver dates that
     occur among the new rows are read: the dates (one per calendar day, so
     bounded by the span of the new rows, not their number) are collected
-    and become a partition filter, and the date joins with the key.
+    and become a partition filter, and the date joins with the key.  A
+    caller that knows the dates already passes them as ``dates``.
     """
     if silver is None:
         return cleaned
@@ -155,7 +156,8 @@ def append_new_events(cleaned: DataFrame, silver: DataFrame | None) -> DataFrame
         cond = [cleaned[k].eqNullSafe(old[k]) for k in EVENT_KEY]
         return cleaned.join(old, cond, "left_anti")
     new = cleaned.withColumn("_date", utc_date(F.col("event_timestamp")))
-    dates = [r[0] for r in new.select("_date").distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in new.select("_date").distinct().collect()]
     old = silver.where(F.col("event_date").isin(dates)).select(*EVENT_KEY, "event_date")
     cond = [new["_date"] == old["event_date"]] + [new[k].eqNullSafe(old[k]) for k in EVENT_KEY]
     return new.join(old, cond, "left_anti").drop("_date")
