@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
-from ..operators.ingest import encode_json, ingest_report, object_name, project_contract, validate_contract
+from ..operators.ingest import ACCEPTED, encode_json, ingest_report, object_name, with_contract_outcome
 from ..operators.summary import count_by, distinct_events, summarize_events
 from ..schema import EVENT_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure, durable
@@ -92,7 +92,11 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
     configure(spark)
     checkpoint_root(spark)
     salt = salt or uuid.uuid4().hex
-    accepted = project_contract(requests, keep=("request_id", "received_at", "content_type"))
+    # Each body is parsed and judged once; the landed rows and the outcome
+    # report both come from this materialised judgement.
+    judged = durable(with_contract_outcome(requests, ("request_id", "received_at", "content_type"),
+                                           with_fields=True))
+    accepted = judged.where(F.col("outcome") == ACCEPTED).drop("outcome")
     existing = table_scan(spark, raw_path, fmt) if table_exists(spark, raw_path) else None
     by_date = existing is None and partitioned or existing is not None and "written_date" in existing.columns
     if existing is not None and by_date:
@@ -129,7 +133,7 @@ def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
         objects = objects.withColumn("written_date", utc_date(F.col("written_at")))
     table_append(objects, raw_path, fmt, partition_by=("written_date",) if by_date else ())
     if report_base:
-        replace_table(ingest_report(validate_contract(requests, keep=())), report_base, fmt=fmt)
+        replace_table(ingest_report(judged), report_base, fmt=fmt)
     return named.select("request_id", "object_name", "user_id", "event_type", "item_id", "timestamp")
 
 
