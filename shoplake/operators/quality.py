@@ -228,3 +228,8 @@ GOLD_OVERCOUNT_SQL = (
     "count(DISTINCT (item_id, event_timestamp)) AS d FROM silver_events GROUP BY 1, 2) "
     "SELECT user_id, event_type, reported, d AS distinct_events, reported - d AS excess, "
     "(reported - d) / reported AS excess_share FROM p WHERE reported > d")
+
+RESENT_REQUESTS_SQL = (
+    "SELECT body, count(*) AS n_sends, min(received_at) AS first_received, max(received_at) AS last_received, "
+    "count(DISTINCT replica) AS n_replicas FROM collect_requests WHERE body IS NOT NULL GROUP BY body "
+    "HAVING count(*) > 1")
