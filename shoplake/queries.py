@@ -218,96 +218,119 @@ def sample_silver(spark: SparkSession, folder: str) -> DataFrame:
 # -- activity ---------------------------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per UTC day."""
     return activity.daily_active_users(_t(spark, folder, "silver_events"))
 
 
 def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users and events per Monday-to-Sunday UTC week."""
     return activity.weekly_active_users(_events(spark, folder))
 
 
 def daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct users per UTC day and event type."""
     return activity.daily_event_counts(_events(spark, folder))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, users and active days per hour of day and event type."""
     return activity.hourly_profile(_events(spark, folder))
 
 
 def item_event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct users per item and event type."""
     return activity.item_event_summary(_events(spark, folder))
 
 
 def user_event_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events and the share of views, carts, purchases and the rest."""
     return activity.user_event_mix(_events(spark, folder))
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most active users, with their purchases."""
     return activity.top_users(_events(spark, folder))
 
 
 def top_items_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten best-selling items by purchase events."""
     return activity.top_items_daily(_events(spark, folder))
 
 
 def repeat_purchasers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who bought on at least two days, with counts and span."""
     return activity.repeat_purchasers(_events(spark, folder))
 
 
 def heavy_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with more than five percent of a day's events."""
     return activity.heavy_users_daily(_events(spark, folder))
 
 
 def rolling_item_views_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per item and day, and over the trailing seven days."""
     return activity.rolling_item_views_7d(_events(spark, folder))
 
 
 def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each weekly cohort active again in each later week."""
     return activity.weekly_retention(_events(spark, folder))
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per UTC day."""
     return approx.approx_daily_active_users(_t(spark, folder, "silver_events"))
 
 
 def approx_events_per_user_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of events per user."""
     return approx.approx_events_per_user_quantiles(_events(spark, folder))
 
 
 def approx_heavy_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items with at least half a percent of all views, in bounded memory."""
     return approx.approx_heavy_items(_events(spark, folder))
 
 
 # -- funnels and sequences ----------------------------------------------------------------
 
 def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers, carters and buyers per UTC day, with step rates."""
     return funnels.daily_funnel(_events(spark, folder))
 
 
 def item_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, carts, purchases, viewing and buying users, and conversion per item."""
     return funnels.item_funnel(_events(spark, folder))
 
 
 def user_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each user got through view, cart and purchase, and when."""
     return funnels.user_funnel_stages(_events(spark, folder))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """User and item pairs carted but not bought afterwards."""
     return funnels.cart_abandonment(_events(spark, folder))
 
 
 def view_to_purchase_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from first view to first purchase per user and item."""
     return funnels.view_to_purchase_time(_events(spark, folder))
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events split into sessions at gaps over 30 minutes."""
     return sequences.user_sessions(_events(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily session count, length, duration, bounce and purchase shares."""
     return sequences.session_summary(sequences.user_sessions(_events(spark, folder)))
 
 
 def next_event_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and shares of each event type followed by each next type."""
     return sequences.next_event_transitions(_events(spark, folder))
 
 
@@ -319,26 +342,32 @@ def item_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_item_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of users and items, labelled by their smallest item."""
     return graph.user_item_components(_t(spark, folder, "silver_events"))
 
 
 # -- models -------------------------------------------------------------------------------
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's score for buying in the final week, from earlier behaviour."""
     return models.purchase_propensity(_events(spark, folder))
 
 
 def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen items per user from implicit feedback (ALS)."""
     return models.item_recommendations(_events(spark, folder))
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour segments of users by event mix and activity (k-means)."""
     return models.user_segments(_events(spark, folder))
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily events per type: trend times weekday factor."""
     return models.daily_volume_forecast(_events(spark, folder))
 
 
 def bot_user_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that look automated by rate, regularity and event mix."""
     return models.bot_user_detection(_events(spark, folder))
