@@ -44,6 +44,7 @@ class Layers:
     fmt: str = "parquet"
 
     def require(self) -> "Layers":
+        """Fail before any work when a location is missing."""
         for name in ("raw", "silver", "gold"):
             if not getattr(self, name):
                 raise ValueError(f"the {name} location is not configured")
