@@ -148,3 +148,19 @@ def test_invalid_silver_fails_the_run(spark):
     assert problems == ["null_event_time", "null_processing_time", "null_user", "repeated_row", "repeated_row"]
     with pytest.raises(SilverConstraintError):
         require_valid_silver(bad)
+
+
+def test_json_lines_folder_round_trip(spark, tmp_path):
+    from shoplake.sources.bronze import land_json_files, read_bronze_files
+    configure(spark)
+    folder = str(tmp_path / "raw")
+    # Made-up events, including an empty user and non-ASCII text.
+    rows = [("u1", "view_item", "i1", "2026-03-01T10:00:00"), ("", "purchase", "ï", "invalid_date")]
+    land_json_files(spark.createDataFrame(rows, "user_id string, event_type string, item_id string, timestamp string"),
+                    folder)
+    (tmp_path / "raw" / "notes.txt").write_text('{"user_id": "skip me"}\n')
+    (tmp_path / "raw" / "broken.json").write_text('{"user_id": "u2", "event_type": \n')
+    got = sorted((tuple(r)[1:] for r in read_bronze_files(spark, folder).collect()), key=str)
+    assert got == sorted(rows + [(None, None, None, None)], key=str)
+    names = {r.object_name for r in read_bronze_files(spark, folder).collect()}
+    assert "broken.json" in names and all(n.endswith(".json") for n in names)
