@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import canonical_event_type_udf
 from ..functions.time import parse_event_time, seconds_between, time_shape, utc_date
 from ..schema import CONTRACT_FIELDS, EVENT_KEY, SILVER_COLUMNS
-from ..sources.bronze import _events_of, read_bronze
+from ..sources.bronze import read_bronze
 
 _KEY = list(EVENT_KEY)
 
@@ -72,17 +72,16 @@ def quarantine_rows(objects: DataFrame) -> DataFrame:
     """Raw rows cleaning would drop, with the reason; objects with no rows as 'empty'.
 
     Reasons, first match wins: 'unreadable' (not valid JSON), 'no_user',
-    'bad_time'.  Repeats are not quarantined.
+    'bad_time'.  Repeats are not quarantined.  One read, with empty objects
+    kept as rows without a position, serves all four reasons.
     """
-    empty = (objects.where(F.size(_events_of(F.col("content"))) == 0)
-             .select("object_name", "content", F.lit("empty").alias("reason")))
-    rows = (read_bronze(objects, keep=("object_name", "content"), with_readable=True)
+    rows = (read_bronze(objects, keep=("object_name", "content"), with_readable=True, keep_empty=True)
             .withColumn("event_timestamp", parse_event_time(F.col("timestamp"))))
-    reason = (F.when(~F.col("readable"), "unreadable")
+    reason = (F.when(F.col("position").isNull(), "empty")
+              .when(~F.col("readable"), "unreadable")
               .when(F.col("user_id").isNull(), "no_user")
               .when(F.col("event_timestamp").isNull(), "bad_time"))
-    dropped = rows.select("object_name", "content", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return empty.unionByName(dropped)
+    return rows.select("object_name", "content", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def silver_repeat_keys(silver: DataFrame) -> DataFrame:

@@ -35,19 +35,17 @@ def _events_from(content: Column, doc: Column) -> Column:
             .otherwise(F.array(_null_variant())))
 
 
-def _events_of(content: Column) -> Column:
-    return _events_from(content, json_document(content))
-
-
 def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
-                with_position: bool = False, with_readable: bool = False) -> DataFrame:
+                with_position: bool = False, with_readable: bool = False, keep_empty: bool = False) -> DataFrame:
     """One row per event in the raw objects, fields as nullable strings.
 
     String values are decoded; numbers, booleans, objects and arrays become
     their JSON text; null or a missing key is NULL.  Key names match exactly
     and a repeated key keeps its last value.  ``keep`` names object columns
     to carry along; ``with_position`` adds the event's index in its object and
-    ``with_readable`` whether the object's text was valid JSON.
+    ``with_readable`` whether the object's text was valid JSON.  With
+    ``keep_empty`` an object that yields no event keeps one row whose
+    ``position`` is NULL.
 
     Each object's text is parsed once, in its own projection; the events are
     then exploded and each field's value read once.
@@ -55,12 +53,13 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
     parsed = objects.select(*keep, F.col("content").alias("_content"),
                             json_document(F.col("content")).alias("_doc"))
     exploded = parsed.select(
-        *keep, F.posexplode(_events_from(F.col("_content"), F.col("_doc"))).alias("position", "_event"),
+        *keep, (F.posexplode_outer if keep_empty else F.posexplode)(_events_from(F.col("_content"), F.col("_doc")))
+        .alias("position", "_event"),
         *([F.col("_doc").isNotNull().alias("readable")] if with_readable else []))
     values = exploded.select(
         *keep, "position", *(["readable"] if with_readable else []),
         *[F.try_variant_get(F.col("_event"), f"$.{f}", "variant").alias(f"_v_{f}") for f in CONTRACT_FIELDS])
-    extra = ["position"] if with_position else []
+    extra = ["position"] if with_position or keep_empty else []
     extra += ["readable"] if with_readable else []
     return values.select(*keep, *extra, *[field_text(F.col(f"_v_{f}"), "").alias(f) for f in CONTRACT_FIELDS])
 
