@@ -39,30 +39,32 @@ def late_arrivals(objects: DataFrame, max_delay_seconds: float = 3600.0) -> Data
 def bronze_quality_report(objects: DataFrame) -> DataFrame:
     """Per UTC write day: objects, rows, unreadable, no user, bad time, kept, repeats.
 
+    One read of the objects serves every count: an object that yields no
+    event still gives one row without a position, so each object has exactly
+    one row at position 0 or without a position.
     A kept row repeats when its event key occurred in an earlier kept row,
     ordering rows by write time, object name and position in the object.
     The earliest occurrence of a key has the key's smallest write time, so
     its day is the day of that minimum (ties share an instant, hence a day);
     repeats per day are the kept rows less the first occurrences.
     """
-    day = utc_date(F.col("written_at"))
-    n_objects = objects.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_objects"))
-    rows = (read_bronze(objects, keep=("written_at",))
+    rows = (read_bronze(objects, keep=("written_at",), keep_empty=True)
             .withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
-            .withColumn("day", day))
+            .withColumn("day", utc_date(F.col("written_at"))))
+    is_row = F.col("position").isNotNull()
+    first_of_object = F.col("position").isNull() | (F.col("position") == 0)
     all_null = F.coalesce(*[F.col(f) for f in CONTRACT_FIELDS]).isNull()
-    no_user = F.col("user_id").isNull()
-    bad_time = F.col("user_id").isNotNull() & F.col("event_timestamp").isNull()
-    kept = F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    no_user = is_row & F.col("user_id").isNull()
+    bad_time = is_row & F.col("user_id").isNotNull() & F.col("event_timestamp").isNull()
+    kept = is_row & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
     counts = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(all_null).alias("n_unreadable"),
-        F.count_if(no_user).alias("n_null_user"), F.count_if(bad_time).alias("n_bad_time"),
-        F.count_if(kept).alias("n_kept"))
+        F.count_if(first_of_object).alias("n_objects"), F.count_if(is_row).alias("n_rows"),
+        F.count_if(is_row & all_null).alias("n_unreadable"), F.count_if(no_user).alias("n_null_user"),
+        F.count_if(bad_time).alias("n_bad_time"), F.count_if(kept).alias("n_kept"))
     firsts = (rows.where(kept)
               .groupBy(*_KEY).agg(F.min("written_at").alias("first_written"))
               .groupBy(utc_date(F.col("first_written")).alias("day")).agg(F.count(F.lit(1)).alias("n_first")))
-    report = (n_objects.join(counts, "day", "left").join(firsts, "day", "left")
-              .na.fill(0, ["n_rows", "n_unreadable", "n_null_user", "n_bad_time", "n_kept", "n_first"]))
+    report = counts.join(firsts, "day", "left").na.fill(0, ["n_first"])
     return report.select(
         "day", "n_objects", "n_rows", "n_unreadable", "n_null_user", "n_bad_time", "n_kept",
         (F.col("n_kept") - F.col("n_first")).alias("n_repeat"))
