@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import canonical_event_type_udf
 from ..functions.time import parse_event_time, seconds_between, time_shape, utc_date
 from ..schema import CONTRACT_FIELDS, EVENT_KEY, SILVER_COLUMNS
+from ..session import durable
 from ..sources.bronze import read_bronze
 
 _KEY = list(EVENT_KEY)
@@ -48,9 +49,11 @@ def bronze_quality_report(objects: DataFrame) -> DataFrame:
     its day is the day of that minimum (ties share an instant, hence a day);
     repeats per day are the kept rows less the first occurrences.
     """
-    rows = (read_bronze(objects, keep=("written_at",), keep_empty=True)
-            .withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
-            .withColumn("day", utc_date(F.col("written_at"))))
+    # Parsed once and materialised: the per-day counts and the per-key first
+    # occurrences both read these rows.
+    rows = durable(read_bronze(objects, keep=("written_at",), keep_empty=True)
+                   .withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
+                   .withColumn("day", utc_date(F.col("written_at"))))
     is_row = F.col("position").isNotNull()
     first_of_object = F.col("position").isNull() | (F.col("position") == 0)
     all_null = F.coalesce(*[F.col(f) for f in CONTRACT_FIELDS]).isNull()
