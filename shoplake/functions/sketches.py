@@ -1,0 +1,54 @@
+"""Mergeable frequent-item summaries (Misra-Gries), built per Arrow batch.
+
+This module is shipped to Python workers by value, so the per-partition
+summary works whether or not the package is installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def reduce_summary(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count, drop the rest.
+
+    Each kept count then underestimates its item by at most the total
+    subtracted, and the summaries of two inputs merge by adding counts and
+    reducing again (Agarwal et al., mergeable summaries).
+    """
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def partition_summaries(k: int):
+    """A ``mapInPandas`` function: one summary per partition plus its row count.
+
+    Emits rows (item, count, n): the partition's counters, with its number
+    of rows in ``n`` on the first row and 0 on the others (a single row with
+    item NULL when the partition kept no counter).
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        n = 0
+        for batch in batches:
+            values = batch["item_id"]
+            n += len(values)
+            summary = reduce_summary(summary.add(values.value_counts(), fill_value=0).astype("int64"), k)
+        if summary.empty:
+            yield pd.DataFrame({"item_id": [None], "count": [0], "n": [n]})
+        else:
+            sizes = [n] + [0] * (len(summary) - 1)
+            yield pd.DataFrame({"item_id": summary.index.astype(str), "count": summary.values.astype("int64"),
+                                "n": sizes})
+
+    return run
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sketches import partition_summaries
 from ..functions.time import utc_date
+from ..session import durable
 from ..schema import VIEW
 
 
@@ -29,25 +31,28 @@ def approx_events_per_user_quantiles(events: DataFrame, accuracy: int = 10_000)
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_heavy_items(events: DataFrame, min_share: float = 0.005, slack: float = 0.8) -> DataFrame:
-    """Items with at least ``min_share`` of all views, in bounded memory.
+def approx_heavy_items(events: DataFrame, min_share: float = 0.005, max_error: float = 0.02,
+                       floor_share: float = 0.004) -> DataFrame:
+    """Items with at least ``min_share`` of all views, in one bounded-memory pass.
 
-    Pass one keeps a Misra-Gries summary per partition (``freqItems``) of at
-    most 1/(``slack`` * ``min_share``) counters, so every item above the
-    share is a candidate and the candidate list is bounded.  Pass two counts
-    the candidates exactly and, in the same aggregation, all views (other
-    items fall into one NULL group); candidates reaching the midpoint
-    between the two shares are kept.
+    Each partition keeps a Misra-Gries summary of k counters, built from
+    Arrow batches, and reports it with its row count; the summaries merge
+    by adding counts in one small aggregation.  A summary never overstates
+    an item and understates it by at most V/(k+1) in total, so with
+    k = 1/(``max_error`` * ``floor_share``) every item of at least
+    ``floor_share`` of the V views is estimated within ``max_error``, every
+    item of ``min_share`` or more clears the cut between the two shares,
+    and no item under ``floor_share`` can reach it.
     """
+    k = int(1 / (max_error * floor_share)) + 1
     views = events.where((F.col("event_type") == VIEW) & F.col("item_id").isNotNull()).select("item_id")
-    candidates = list(views.stat.freqItems(["item_id"], min_share * slack).collect()[0][0])
-    bucket = F.when(F.col("item_id").isin(candidates), F.col("item_id")) if candidates else F.lit(None)
-    counts = views.groupBy(bucket.cast("string").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-    cutoff = total * F.lit(min_share * (1 + slack) / 2)
-    return (counts.withColumn("_cutoff", cutoff)
-            .where(F.col("item_id").isNotNull() & (F.col("n") >= F.col("_cutoff")))
-            .select("item_id", F.col("n").cast("double").alias("estimated_views")))
+    # The one pass over the views; what it keeps is at most k rows per partition.
+    summaries = durable(views.mapInPandas(partition_summaries(k), "item_id string, count long, n long"))
+    total = summaries.agg(F.sum("n")).collect()[0][0] or 0
+    cut = total * (min_share + floor_share) / 2
+    merged = summaries.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.sum("count").alias("estimate"))
+    return (merged.where(F.col("estimate") >= F.lit(cut))
+            .select("item_id", F.col("estimate").cast("double").alias("estimated_views")))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -164,3 +164,26 @@ def test_json_lines_folder_round_trip(spark, tmp_path):
     assert got == sorted(rows + [(None, None, None, None)], key=str)
     names = {r.object_name for r in read_bronze_files(spark, folder).collect()}
     assert "broken.json" in names and all(n.endswith(".json") for n in names)
+
+
+def test_heavy_items_guarantees_with_few_counters(spark):
+    """A small summary (k = 11) forces the counter reduction on every partition."""
+    from collections import Counter
+
+    from shoplake.operators.approx import approx_heavy_items
+    configure(spark)
+    items = []
+    for i in range(1, 120):
+        items += [f"i{i}"] * max(1, 400 // i)
+    rows = [("u", "view_item", it, T0 + timedelta(seconds=k)) for k, it in enumerate(items)]
+    events = _events(spark, rows).repartition(4)
+    exact, total = Counter(items), len(items)
+    got = {r.item_id: r.estimated_views
+           for r in approx_heavy_items(events, min_share=0.3, max_error=0.5, floor_share=0.2).collect()}
+    assert {i for i, c in exact.items() if c >= 0.3 * total} <= set(got)
+    assert all(exact[i] >= 0.2 * total for i in got)
+    assert all(exact[i] * 0.5 <= got[i] <= exact[i] for i in got)
+    got_small = {r.item_id: r.estimated_views
+                 for r in approx_heavy_items(events, min_share=0.05, max_error=0.2, floor_share=0.04).collect()}
+    assert {i for i, c in exact.items() if c >= 0.05 * total} <= set(got_small)
+    assert all(exact[i] >= 0.04 * total and exact[i] * 0.8 <= got_small[i] <= exact[i] for i in got_small)
