@@ -90,16 +90,24 @@ def top_users(events: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select("rank", "user_id", "n_events", "n_purchases")
 
 
-def top_items_daily(events: DataFrame, n: int = 10) -> DataFrame:
+def top_items_daily(events: DataFrame, n: int = 10, slices: int = 16) -> DataFrame:
     """Each day's ``n`` best-selling items by purchase events, ties by item id.
 
-    The ranking window runs over per-(day, item) counts, so a day's partition
-    holds at most one row per item, not its events.
+    A two-level top-k: within each day, items are hashed into ``slices``
+    groups and each group keeps its own top ``n``; the day's top ``n`` is
+    then ranked over at most ``n`` * ``slices`` candidates.  The result is
+    exact (the overall top ``n`` is always among the groups' tops), and no
+    window holds a whole day's items, however large the catalogue.
     """
     counts = (_date(events.where((F.col("event_type") == PURCHASE) & F.col("item_id").isNotNull()))
               .groupBy("event_date", "item_id").agg(F.count(F.lit(1)).alias("n_purchases")))
-    w = Window.partitionBy("event_date").orderBy(F.col("n_purchases").desc(), F.col("item_id").asc())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    order = [F.col("n_purchases").desc(), F.col("item_id").asc()]
+    slice_of = F.pmod(F.xxhash64("item_id"), F.lit(slices))
+    local = (counts.withColumn("_slice", slice_of)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("event_date", "_slice").orderBy(*order)))
+             .where(F.col("_r") <= n))
+    w = Window.partitionBy("event_date").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
             .select("event_date", "rank", "item_id", "n_purchases"))
 
 
