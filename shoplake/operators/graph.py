@@ -35,29 +35,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hub).distinct()
 
 
-def user_item_components(silver: DataFrame) -> DataFrame:
-    """Connected components of the user-item graph, labelled by their smallest item.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's connected component, for edges (src, dst).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     the edge set into stars around each component's smallest node; the
     number of rounds grows with the logarithm of the graph size, not its
-    diameter.  Items are prefixed so that they sort before users, which
-    makes a component's smallest node its smallest item.  Each round is a
-    few joins and grouped minimums (hot nodes are combined map-side), and
-    one count per round tells the driver whether the stars are final.  Each
-    round's edges are checkpointed, so plans stay one round deep.
+    diameter.  Each round is a few joins and grouped minimums (hot nodes are
+    combined map-side) and is checkpointed, so plans stay one round deep.
+    A component's smallest node is not listed as ``src``.
     """
-    spark = silver.sparkSession
-    checkpoint_root(spark)
-    pairs = silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
-    edges = durable(pairs.select(F.concat(F.lit(_USER), "user_id").alias("src"),
-                                 F.concat(F.lit(_ITEM), "item_id").alias("dst")))
+    checkpoint_root(edges.sparkSession)
+    edges = durable(edges.select("src", "dst").distinct())
     while True:
-        edges = durable(_small_star(_large_star(edges)))
-        # A star forest (every edge points from a node to its component's
-        # root, and no root has a parent) is the fixed point.
-        if edges.select("dst").intersect(edges.select("src")).limit(1).count() == 0:
-            break
+        edges = durable(_small_star(_large_star(edges)).where("src <> dst"))
+        # Final when no root has a parent of its own and no node has two.
+        nested = edges.select("dst").intersect(edges.select("src"))
+        torn = edges.groupBy("src").count().where("count > 1").select("src")
+        if nested.union(torn).isEmpty():
+            return edges
+
+
+def user_item_components(silver: DataFrame) -> DataFrame:
+    """Connected components of the user-item graph, labelled by their smallest item.
+
+    Items are prefixed so that they sort before users, which makes a
+    component's smallest node its smallest item.
+    """
+    pairs = silver.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    edges = connected_components(pairs.select(F.concat(F.lit(_USER), "user_id").alias("src"),
+                                              F.concat(F.lit(_ITEM), "item_id").alias("dst")))
     labels = edges.where(F.col("src").startswith(_USER)).select(
         F.expr("substring(src, 2)").alias("user_id"), F.expr("substring(dst, 2)").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_users"))
