@@ -10,6 +10,7 @@ into powers of two, which need no padding.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from .common import read
 
 LENGTH = 2048
 END = 1  # closes every document
+# How the tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_CHARS = 8_000_000  # text of an average group
 PIECE = "group bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 PACKED = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -33,10 +36,11 @@ PACKED = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 
 
 @cache
-def tokenizer(path: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True  # their names in a text are ordinary text
-    return loaded
+def tokenizer(path: str) -> Encoding:
+    """A byte-pair tokenizer from its file of ranks; names of special tokens in a text are ordinary text."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class FreeSpace:
@@ -120,9 +124,8 @@ def _tokenise(path: str, groups: int):
             for part in range(0, len(batch), 256):
                 docs, texts = (c.to_pylist() for c in batch.slice(part, 256).columns)
                 rows = []
-                encoded = tokenizer(path).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-                for doc, one in zip(docs, encoded):
-                    ids = np.array([*one.ids, END], "<u4")
+                for doc, text in zip(docs, texts):
+                    ids = np.array([*tokenizer(path).encode_ordinary(text or ""), END], "<u4")
                     rows += [(doc, at, len(ids), ids[at:at + LENGTH].tobytes()) for at in range(0, len(ids), LENGTH)]
                 columns = [pa.array(random.integers(groups, size=len(rows)), pa.int64()),
                            *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))]
@@ -158,7 +161,11 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return pieces.groupBy("group").applyInArrow(_pack_group, PACKED)
 
 
+def tokenizer_file() -> str:
+    """The byte-pair ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(read(spark, folder, "documents"), file).drop("ids")
+    return pack(read(spark, folder, "documents"), tokenizer_file()).drop("ids")
