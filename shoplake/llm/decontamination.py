@@ -57,8 +57,6 @@ class PassageIndex:
         self.terms = np.ascontiguousarray(self.weight[:, None] * basis, np.float32)
         vectors = np.array([self.terms[p].sum(0) for p in self.passages], np.float32)
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        mass = [self.weight[p].sum() for p in self.passages if p]
-        self.least = 0.5 * REWORDED * float(min(mass, default=0))
         self.masks, self.answers = [], []
         for passage in self.passages:
             masks: dict[int, int] = {}
@@ -67,6 +65,10 @@ class PassageIndex:
             self.masks.append(masks)
             rare = sorted(masks, key=lambda w: -self.weight[w])
             self.answers.append(frozenset(rare[:-(-len(rare) // 3)]))
+        # Whatever counts as a leak has some of the passage's rarest words, so other windows need no search.
+        answers = frozenset().union(*self.answers)
+        self.telling = frozenset(w for w, place in self.places.items() if place in answers)
+        self.tells = np.isin(np.arange(len(self.places)), list(answers))
 
     def matrix(self, texts: list[bytes]) -> np.ndarray:
         """TF-IDF rows of unit length."""
@@ -79,15 +81,15 @@ class PassageIndex:
 
     def search(self, text: bytes) -> list[tuple[int, float, float]]:
         """(passage, cosine, share of its words in order) of each passage the text holds."""
-        places = self.places
-        ids = np.array([places.get(w, -1) for w in terms(text)], np.int64)
-        known = np.flatnonzero(ids >= 0)
-        if not len(known):
+        words = terms(text)
+        if self.telling.isdisjoint(words):
             return []
+        ids = np.array([self.places.get(w, -1) for w in words], np.int64)
+        known = np.flatnonzero(ids >= 0)
         starts = np.arange(0, max(1, len(ids) - STEP), STEP)
         begin, end = np.searchsorted(known, starts), np.searchsorted(known, starts + WINDOW)
-        mass = np.concatenate([[0], np.cumsum(self.weight[ids[known]], dtype=np.float64)])
-        chosen = np.flatnonzero((mass[end] - mass[begin] >= self.least) & (end > begin))
+        told = np.concatenate([[0], np.cumsum(self.tells[ids[known]])])
+        chosen = np.flatnonzero(told[end] > told[begin])
         found: dict[int, tuple[float, float]] = {}
         for part in batched(chosen.tolist(), 256):
             windows = np.array([self.terms[ids[known[begin[w]:end[w]]]].sum(0) for w in part])
