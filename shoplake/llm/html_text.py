@@ -160,8 +160,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     equally many votes the alphabetically first wins.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    votes = pages.select(host.alias("host"), best_path("html").alias("path")).where("path <> ''").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.expr("min_by(path, struct(-count, path))").alias("path"))
+    votes = pages.select(host.alias("host"), best_path("html").alias("path")).groupBy("host", "path").count()
+    # An empty path is no vote; a filter would be moved below and read every page twice.
+    winners = votes.groupBy("host").agg(F.expr("min_by(path, if(path = '', NULL, struct(-count, path)))").alias("path"))
     located = pages.select("page_id", "url", "html", host.alias("host")).join(winners, "host", "left")
     found = located.select("page_id", "url", text_at("html", "path").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
