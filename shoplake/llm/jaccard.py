@@ -179,12 +179,17 @@ def _link_group(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_arrow(links, "src bigint, dst bigint")])
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column that rows share only if both their id and their text are equal."""
+    text_hash = F.col("text_hash") if "text_hash" in docs.columns else F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.withColumn("key", F.xxhash64("doc_id", text_hash))
+
+
 def link_documents(docs: DataFrame, described: DataFrame) -> DataFrame:
     """Set ids (src) with the smallest set id (dst) that a chain of links joins them to."""
-    likely = (described.where("n_shingles > 0 AND 4 * n_shared >= 3 * n_shingles")
-              .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("set_id", "one.*"))
-    texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    sets = stored(texts.join(likely, ["doc_id", "text_hash"]).select("set_id", shingles("text").alias("shingles")), "shingles")
+    likely = (with_key(described.where("n_shingles > 0 AND 4 * n_shared >= 3 * n_shingles"))
+              .groupBy("set_id").agg(F.min("key").alias("key")))
+    sets = stored(with_key(docs.select("doc_id", "text")).join(likely, "key").select("set_id", shingles("text").alias("shingles")), "shingles")
     single = sets.select("set_id", F.explode("shingles").alias("shingle"))
     rare_first = F.sort_array(F.collect_set(F.struct("holders", "shingle")))
     ordered = stored(single.join(single.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle")
@@ -218,20 +223,20 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     joined = (described.where("n_shingles > 0").join(links, "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    columns = ["doc_id", "n_shingles", "component_id", "text_hash"]
-    return (joined.join(smallest, "root").select(columns)
-            .union(described.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(columns)))
+    alone = described.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "root": F.lit(None)})
+    columns = ["doc_id", "n_shingles", "component_id", "text_hash", "root"]
+    return joined.join(smallest, "root").select(columns).union(alone.select(columns))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near duplicates, the one with the smallest doc_id."""
-    firsts = (duplicate_groups(docs).groupBy("component_id", F.expr("n_shingles = 0 AS empty"))
-              .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*"))
-    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    kept = keyed.join(firsts, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return kept.select("doc.*")
+    # A document without words is a group of its own.
+    firsts = (with_key(duplicate_groups(docs)).groupBy("root", F.expr("if(root IS NULL, key, NULL)"))
+              .agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("key")).select("key"))
+    keyed = with_key(docs.select(F.struct("*").alias("doc"), "doc_id", "text")).select("doc", "key")
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
-    return duplicate_groups(read(spark, folder, "documents")).drop("text_hash")
+    return duplicate_groups(read(spark, folder, "documents")).drop("text_hash", "root")
