@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sketches import partition_summaries
 from ..functions.time import utc_date
-from ..session import durable
 from ..schema import VIEW
 
 
@@ -35,24 +33,17 @@ def approx_heavy_items(events: DataFrame, min_share: float = 0.005, max_error: f
                        floor_share: float = 0.004) -> DataFrame:
     """Items with at least ``min_share`` of all views, in one bounded-memory pass.
 
-    Each partition keeps a Misra-Gries summary of k counters, built from
-    Arrow batches, and reports it with its row count; the summaries merge
-    by adding counts in one small aggregation.  A summary never overstates
-    an item and understates it by at most V/(k+1) in total, so with
-    k = 1/(``max_error`` * ``floor_share``) every item of at least
-    ``floor_share`` of the V views is estimated within ``max_error``, every
-    item of ``min_share`` or more clears the cut between the two shares,
-    and no item under ``floor_share`` can reach it.
+    Spark's frequent-items sketch keeps enough counters that an item of
+    ``floor_share`` or more is estimated within ``max_error``; the cut lies
+    between the two shares, so no item under ``floor_share`` is listed.
     """
-    k = int(1 / (max_error * floor_share)) + 1
-    views = events.where((F.col("event_type") == VIEW) & F.col("item_id").isNotNull()).select("item_id")
-    # The one pass over the views; what it keeps is at most k rows per partition.
-    summaries = durable(views.mapInPandas(partition_summaries(k), "item_id string, count long, n long"))
-    total = summaries.agg(F.sum("n")).collect()[0][0] or 0
-    cut = total * (min_share + floor_share) / 2
-    merged = summaries.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.sum("count").alias("estimate"))
-    return (merged.where(F.col("estimate") >= F.lit(cut))
-            .select("item_id", F.col("estimate").cast("double").alias("estimated_views")))
+    most = int(1 / floor_share) + 1
+    tracked = min(1_000_000, 1 << (2 * int(1 / (max_error * floor_share))).bit_length())
+    views = events.where((F.col("event_type") == VIEW) & F.col("item_id").isNotNull())
+    found = views.agg(F.expr(f"approx_top_k(item_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select(F.explode("top").alias("top"), "n")
+            .where(F.col("top.count") >= F.col("n") * ((min_share + floor_share) / 2))
+            .select(F.col("top.item").alias("item_id"), F.col("top.count").cast("double").alias("estimated_views")))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

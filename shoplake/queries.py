@@ -25,13 +25,9 @@ from .sources.catalog import create_namespace, preview
 from .sources.tables import read_table, table_scan
 
 
-# Raw objects and request bodies are JSON text, costly to parse per row.
-_TEXT_TABLES = ("bronze_objects", "collect_requests")
-
-
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, folder, name, spread=name in _TEXT_TABLES)
+    return read_table(spark, folder, name)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +139,7 @@ def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "publish")
     layers = L.Layers(raw="-", silver=f"{folder.rstrip('/')}/silver_events.parquet", gold=f"{base}/gold")
     served = L.publish_summary(spark, L.silver_to_gold(spark, layers), namespace_location=f"{base}/analytics.db")
-    preview(spark.table(L.GOLD_TABLE)).collect()
+    preview(spark.table(L.GOLD_TABLE)).show(truncate=False)
     return served
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,12 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run's tables."""
+    """Path of a new folder below the checkpoint root for one run's tables; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/shoplake-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/shoplake-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def durable(df: DataFrame) -> DataFrame:

@@ -6,43 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, the layout of exported tables.
-
-    ``spread`` is for inputs whose rows are expensive to process (JSON
-    text): see ``spread_scan``.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if spread else df
-
-
-def spread_scan(scan: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
-
-    A file split is the unit of scan parallelism, and one large row group
-    cannot be split.  When a plain scan yields fewer partitions than the
-    cluster has cores, rows are dealt round-robin to that many partitions;
-    a large input already has enough splits and is returned unchanged, so
-    no shuffle is added at scale.  Call it directly on a scan.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, the layout of exported tables."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path holds any files."""
+    """True when the path holds data; a folder with only marker files has none yet."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+    if not fs.exists(hadoop_path):
+        return False
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    return any(name == "_delta_log" or name[0] not in "_." for name in names)
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = False) -> DataFrame:
-    """The whole current table (see ``spread_scan`` for ``spread``)."""
-    df = spark.read.load(path, format=fmt)
-    return spread_scan(df) if spread else df
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The whole current table.  With its ``schema`` named, a table without files yet gives no rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.load(path, format=fmt)
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

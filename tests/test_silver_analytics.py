@@ -185,3 +185,16 @@ def test_user_segments_and_forecast_shapes(spark, sf01):
     per_type = Counter(r.event_type for r in fc)
     assert set(per_type.values()) == {7}
     assert all(r.forecast_events >= 0 for r in fc)
+
+
+def test_recommendations_reach_users_who_know_the_popular_items(spark):
+    from shoplake.operators.models import item_recommendations
+
+    seen = [("fan", f"i{n:03d}", "view_item") for n in range(200)]
+    others = [(f"u{u}", f"i{(u * 7 + n) % 215:03d}", "view_item") for u in range(60) for n in range(12)]
+    rows = [*seen, *others, ("idle", "i001", "begin_checkout")]
+    recs = item_recommendations(spark.createDataFrame(rows, "user_id string, item_id string, event_type string"), tastes=3).collect()
+    known = {r[:2] for r in rows}
+    assert not known & {(r.user_id, r.item_id) for r in recs}
+    per_user = {u: sorted(r["rank"] for r in recs if r.user_id == u) for u, *_ in rows}
+    assert all(ranks == list(range(1, 11)) for ranks in per_user.values())

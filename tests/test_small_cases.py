@@ -187,3 +187,43 @@ def test_heavy_items_guarantees_with_few_counters(spark):
                  for r in approx_heavy_items(events, min_share=0.05, max_error=0.2, floor_share=0.04).collect()}
     assert {i for i, c in exact.items() if c >= 0.05 * total} <= set(got_small)
     assert all(exact[i] >= 0.04 * total and exact[i] * 0.8 <= got_small[i] <= exact[i] for i in got_small)
+
+
+def test_components_join_a_node_with_two_parents(spark):
+    from shoplake.operators.graph import user_item_components
+
+    rows = [("ua", "i3"), ("ua", "i1"), ("ub", "i2"), ("ub", "i3")]
+    found = user_item_components(spark.createDataFrame(rows, "user_id string, item_id string")).collect()
+    assert {tuple(r) for r in found} == {("ua", "i1", 2), ("ub", "i1", 2)}
+
+
+def test_components_of_random_graphs_match_union_find(spark):
+    import random
+
+    from shoplake.operators.graph import connected_components
+
+    rng, edges, parent = random.Random(4), [], {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for graph in range(60):
+        for _ in range(rng.randint(1, 14)):
+            a, b = (graph * 100 + rng.randrange(12) for _ in range(2))
+            edges.append((a, b))
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    found = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((x, root(x)) for x in parent if root(x) != x)
+
+
+def test_append_after_an_empty_first_write(spark, tmp_path):
+    from shoplake.sources.tables import table_append, table_scan
+
+    rows = spark.createDataFrame([(1, "a")], "n int, day string")
+    table_append(rows.where("n > 1"), f"{tmp_path}/t", partition_by=("day",))
+    assert table_scan(spark, f"{tmp_path}/t", schema=rows.schema).count() == 0
+    table_append(rows, f"{tmp_path}/t", partition_by=("day",))
+    assert table_scan(spark, f"{tmp_path}/t").count() == 1

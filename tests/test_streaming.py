@@ -124,3 +124,12 @@ def test_watermark_dedupe_and_stream_sessions(spark, sf01, tmp_path, objects_str
     sessions = S.stream_sessions(spark, landing, str(tmp_path / "sessions"), str(tmp_path / "ckpt2"))
     for r in sessions.collect():
         assert r.session_start <= r.first_event <= r.last_event < r.session_end and r.n_events >= 1
+
+
+def test_stream_goes_on_after_a_first_batch_without_events(spark, sf01, tmp_path):
+    landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "silver", "checkpoint"))
+    objects = read_table(spark, sf01, "bronze_objects")
+    objects.limit(5).withColumn("content", F.lit("{}")).write.parquet(landing)  # made-up empty objects
+    assert S.incremental_clean(spark, landing, sink, checkpoint).count() == 0
+    objects.limit(50).write.mode("append").parquet(landing)
+    assert S.incremental_clean(spark, landing, sink, checkpoint).count() > 0
