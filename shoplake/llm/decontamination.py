@@ -68,6 +68,8 @@ class PassageIndex:
         # Whatever counts as a leak has some of the passage's rarest words, so other windows need no search.
         answers = frozenset().union(*self.answers)
         self.telling = frozenset(w for w, place in self.places.items() if place in answers)
+        # At least this many: a verbatim leak may lack a fifth of the passage's words, in the worst case all rare ones.
+        self.least = min((max(1, len(a) - int((1 - VERBATIM) * len(p) + 1e-9)) for a, p in zip(self.answers, self.passages)), default=1)
         self.tells = np.isin(np.arange(len(self.places)), list(answers))
 
     def matrix(self, texts: list[bytes]) -> np.ndarray:
@@ -89,7 +91,7 @@ class PassageIndex:
         starts = np.arange(0, max(1, len(ids) - STEP), STEP)
         begin, end = np.searchsorted(known, starts), np.searchsorted(known, starts + WINDOW)
         told = np.concatenate([[0], np.cumsum(self.tells[ids[known]])])
-        chosen = np.flatnonzero(told[end] > told[begin])
+        chosen = np.flatnonzero(told[end] - told[begin] >= self.least)
         found: dict[int, tuple[float, float]] = {}
         for part in batched(chosen.tolist(), 256):
             windows = np.array([self.terms[ids[known[begin[w]:end[w]]]].sum(0) for w in part])
