@@ -6,13 +6,20 @@ silver compaction, date partitioning) write a fresh version folder and then
 switch the catalog name to it in one metadata update, so readers by name see
 the old or the new table, never a half-written one.  Old version folders
 are left in place for readers that still hold them.
+
+Silver in force is the newest complete version below its location, or the
+location itself before the first rewrite.  Every job reads and appends
+there, so a rebuild or a compaction counts for all jobs that follow.  A
+rewrite must not run beside an append, whose rows it would miss.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +27,18 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
 from ..operators.ingest import ACCEPTED, encode_json, ingest_report, object_name, with_contract_outcome
+from ..operators.quality import require_valid_silver
 from ..operators.summary import count_by, distinct_events, summarize_events
-from ..schema import EVENT_KEY, SILVER_COLUMNS
+from ..schema import EVENT_KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from ..session import checkpoint_root, configure, durable
 from ..sources.bronze import read_bronze
-from ..sources.catalog import create_namespace, register_external, sql_select
+from ..sources.catalog import create_namespace, register_external, register_view, sql_select
 from ..sources.tables import latest_version, table_append, table_exists, table_scan
 
 GOLD_TABLE = "analytics.user_event_summary"
 
+Result = TypeVar("Result")
+
 # Raw store: one row per object; request_id links an object to the request
 # that landed it (NULL for objects from other producers).
 RAW_COLUMNS = ("object_name", "written_at", "content_type", "content", "request_id")
@@ -52,22 +62,46 @@ class Layers:
 
 
 def _new_version(base: str) -> str:
-    return f"{base.rstrip('/')}/v{datetime.now().strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/v{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
 def replace_table(df: DataFrame, base: str, name: str | None = None, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version below ``base``; rebind ``name`` to it if given."""
+    """Write ``df`` as a new version below ``base``; rebind ``name`` to it if given.
+
+    Rows of a partitioned table meet by partition value first, so that each
+    folder gets a few well-sized files instead of one per task.
+    """
     path = _new_version(base)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if name:
-        register_external(df.sparkSession, name, path, fmt)
+        (register_view if partition_by else register_external)(df.sparkSession, name, path, fmt)
     return path
 
 
+# -- silver in force ------------------------------------------------------------
+
+def silver_path(spark: SparkSession, layers: Layers) -> str:
+    """Folder of the silver in force."""
+    return latest_version(spark, layers.silver) or layers.silver
+
+
+def current_silver(spark: SparkSession, layers: Layers) -> DataFrame:
+    """All rows of the silver in force; none if nothing was appended yet."""
+    path = silver_path(spark, layers)
+    return table_scan(spark, path, layers.fmt, None if table_exists(spark, path) else SILVER_SCHEMA)
+
+
+def replace_silver(rows: DataFrame, layers: Layers, name: str | None = None) -> str:
+    """Put ``rows`` in force as the whole of silver, one folder per UTC event date."""
+    return replace_table(with_event_date(rows), layers.silver, name, layers.fmt, ("event_date",))
+
+
 # -- collection ---------------------------------------------------------------
 
 def land_requests(requests: DataFrame, raw_path: str, fmt: str = "parquet",
@@ -169,21 +203,34 @@ def append_new_events(cleaned: DataFrame, silver: DataFrame | None, dates: list
 
 
 def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False,
-                     objects: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
+                     objects: DataFrame | None = None, at: datetime | None = None,
+                     resume: bool = False) -> DataFrame:
     """Clean the raw store (or ``objects``) and append the rows to silver.
 
     With ``only_new`` rows whose key silver holds already are skipped, which
-    makes reruns and retries safe.  Returns the appended rows, read back.
+    makes reruns and retries safe.  With ``resume`` only the rows that a
+    stopped run with the same stamp ``at`` appended are skipped.  A new
+    silver gets one folder per event date; an older one keeps its layout.
+    Returns all rows with the run's stamp, read back.
     """
     configure(spark)
     layers.require()
     at = at or run_stamp()
     objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
     cleaned = clean_raw(objects, at)
-    if only_new and table_exists(spark, layers.silver):
-        cleaned = append_new_events(cleaned, table_scan(spark, layers.silver, layers.fmt))
-    table_append(cleaned.select(*SILVER_COLUMNS), layers.silver, layers.fmt)
-    return table_scan(spark, layers.silver, layers.fmt).where(F.col("processing_timestamp") == F.lit(at))
+    of_this_run = F.col("processing_timestamp") == F.lit(at)
+    path = silver_path(spark, layers)
+    by_date = True
+    if table_exists(spark, path):
+        silver = table_scan(spark, path, layers.fmt)
+        by_date = "event_date" in silver.columns
+        if only_new or resume:
+            cleaned = append_new_events(cleaned, silver if only_new else silver.where(of_this_run))
+    if by_date:
+        table_append(with_event_date(cleaned), path, layers.fmt, partition_by=("event_date",))
+    else:
+        table_append(cleaned.select(*SILVER_COLUMNS), path, layers.fmt)
+    return current_silver(spark, layers).where(of_this_run).select(*SILVER_COLUMNS)
 
 
 def backfill_days(spark: SparkSession, layers: Layers, objects: DataFrame, first_day: date, last_day: date,
@@ -204,7 +251,7 @@ def silver_to_gold(spark: SparkSession, layers: Layers, distinct: bool = False,
     gold; otherwise publishing by name is a separate step.
     """
     configure(spark)
-    silver = table_scan(spark, layers.silver, layers.fmt)
+    silver = current_silver(spark, layers)
     gold = summarize_events(distinct_events(silver) if distinct else silver)
     return replace_table(gold, layers.gold, name=name, fmt=layers.fmt)
 
@@ -222,35 +269,42 @@ def rebuild_from_bronze(spark: SparkSession, layers: Layers, objects: DataFrame
     """Replace silver by all raw objects cleaned, then gold by counts over it."""
     configure(spark)
     objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
-    silver_path = replace_table(clean_raw(objects, at or run_stamp()).select(*SILVER_COLUMNS), layers.silver,
-                                fmt=layers.fmt)
-    gold = summarize_events(table_scan(spark, silver_path, layers.fmt))
-    gold_path = replace_table(gold, layers.gold, fmt=layers.fmt)
-    return table_scan(spark, gold_path, layers.fmt)
+    replace_silver(clean_raw(objects, at or run_stamp()), layers)
+    return table_scan(spark, silver_to_gold(spark, layers), layers.fmt)
+
+
+def _with_retries(step: Callable[[bool], Result], retries: int) -> Result:
+    """The step's result; a failed step runs again up to ``retries`` times, told that it does."""
+    for attempt in range(retries):
+        try:
+            return step(attempt > 0)
+        except Exception:
+            continue
+    return step(retries > 0)
 
 
 def refresh(spark: SparkSession, requests: DataFrame, layers: Layers, safe: bool = True,
-            name: str = GOLD_TABLE, retries: int = 1, namespace_location: str | None = None) -> DataFrame:
+            name: str = GOLD_TABLE, retries: int = 1, namespace_location: str | None = None,
+            at: datetime | None = None) -> DataFrame:
     """One daily run: land requests, clean all raw data, append, recount gold, publish.
 
     ``safe=False`` is the plain run: silver gets every cleaned row again.
     ``safe=True`` appends only keys silver lacks and lands only requests not
     landed before, so a repeated or retried run leaves silver and gold as
-    they are.  A failed step stops the run; the run is retried ``retries``
-    times.
+    they are.  A failed step is retried ``retries`` times on its own, then
+    stops the run.  A stopped run goes on without counting an event twice
+    when it is called again with its stamp ``at``.  Gold is only recounted
+    once the run's rows keep silver's promises.
     """
     layers.require()
-    attempt = 0
-    while True:
-        try:
-            land_requests(requests, layers.raw, layers.fmt)
-            bronze_to_silver(spark, layers, only_new=safe)
-            gold_path = silver_to_gold(spark, layers)
-            return publish_summary(spark, gold_path, name, layers.fmt, namespace_location)
-        except Exception:
-            attempt += 1
-            if attempt > retries:
-                raise
+    resumed, at = at is not None, at or run_stamp()
+    _with_retries(lambda again: land_requests(requests, layers.raw, layers.fmt), retries)
+    appended = _with_retries(
+        lambda again: bronze_to_silver(spark, layers, only_new=safe, at=at, resume=again or resumed), retries)
+    require_valid_silver(appended)
+    gold_path = _with_retries(lambda again: silver_to_gold(spark, layers), retries)
+    return _with_retries(lambda again: publish_summary(spark, gold_path, name, layers.fmt, namespace_location),
+                         retries)
 
 
 # -- rewrites and merges --------------------------------------------------------
@@ -321,8 +375,6 @@ def merge_user_profile(old: DataFrame, history: DataFrame, new_events: DataFrame
         add("n_events"), add("n_purchases"), add("n_items"))
 
 
-
-
 def upsert_daily_summary(spark: SparkSession, layers: Layers, summary_base: str,
                          objects: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
     """Merge newly landed events into the daily (date, user, type) summary.
@@ -330,7 +382,8 @@ def upsert_daily_summary(spark: SparkSession, layers: Layers, summary_base: str,
     New events are the cleaned raw rows whose key silver lacks; they are
     appended to silver, which records what the summary already counts, so a
     repeated merge finds nothing new.  Only keys the new events touch
-    change; the merged summary is written as a new version.
+    change; the merged summary is written as a new version.  A merge that
+    stopped after the append is finished by a call with its stamp ``at``.
     """
     at = at or run_stamp()
     current = latest_version(spark, summary_base)
@@ -350,7 +403,7 @@ def upsert_user_profile(spark: SparkSession, layers: Layers, profile_base: str,
     if current is None:
         raise ValueError(f"no profile below {profile_base}")
     appended = bronze_to_silver(spark, layers, only_new=True, objects=objects, at=at)
-    history = table_scan(spark, layers.silver, layers.fmt).where(F.col("processing_timestamp") != F.lit(at))
+    history = current_silver(spark, layers).where(F.col("processing_timestamp") != F.lit(at))
     merged = merge_user_profile(table_scan(spark, current, layers.fmt), history, appended)
     return table_scan(spark, replace_table(merged, profile_base, fmt=layers.fmt), layers.fmt)
 

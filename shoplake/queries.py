@@ -24,6 +24,8 @@ from .sources.bronze import read_bronze as _read_bronze
 from .sources.catalog import create_namespace, preview
 from .sources.tables import read_table, table_scan
 
+SILVER_TABLE = "lake.silver"
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
@@ -160,28 +162,22 @@ def gold_overcount(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gold_overcount(_t(spark, folder, "silver_events"))
 
 
-def _lake_namespace(spark: SparkSession, base: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS lake LOCATION '{base}/lake.db'")
-
-
 def compact_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rewritten with one row per event key, first copy kept, switched by name."""
     configure(spark)
-    base = work_dir(spark, "compact")
-    _lake_namespace(spark, base)
-    path = L.replace_table(L.compact_silver(_t(spark, folder, "silver_events")), f"{base}/silver",
-                           "lake.silver_compacted")
-    return table_scan(spark, path)
+    layers = _layers(spark, folder, "compact")
+    create_namespace(spark, "lake", f"{layers.silver}.db")
+    L.replace_silver(L.compact_silver(_t(spark, folder, "silver_events")), layers, SILVER_TABLE)
+    return L.current_silver(spark, layers).select(*SILVER_COLUMNS)
 
 
 def partition_silver_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rewritten with one folder per UTC event date, switched by name."""
     configure(spark)
-    base = work_dir(spark, "partition")
-    _lake_namespace(spark, base)
-    path = L.replace_table(L.with_event_date(_t(spark, folder, "silver_events")), f"{base}/silver",
-                           "lake.silver_by_date", partition_by=("event_date",))
-    return table_scan(spark, path).select(*SILVER_COLUMNS, "event_date")
+    layers = _layers(spark, folder, "partition")
+    create_namespace(spark, "lake", f"{layers.silver}.db")
+    L.replace_silver(_t(spark, folder, "silver_events"), layers, SILVER_TABLE)
+    return L.current_silver(spark, layers).select(*SILVER_COLUMNS, "event_date")
 
 
 # -- silver checks --------------------------------------------------------------------

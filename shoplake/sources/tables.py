@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Files that a finished first write leaves: Spark's own marker, or the first commit of a Delta table.
+COMPLETE_MARKS = ("_SUCCESS", "_delta_log/00000000000000000000.json")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, the layout of exported tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -87,7 +91,8 @@ def latest_version(spark: SparkSession, base: str, prefix: str = "v", before: st
     """Newest complete version folder below ``base``.
 
     Version folders are named ``<prefix><sortable id>``; a version is
-    complete once its writer left ``_SUCCESS``.  With ``before``, only names
+    complete once its writer left ``_SUCCESS`` or, for Delta, its first
+    commit.  With ``before``, only names
     sorting below it count.
     """
     jvm = spark.sparkContext._jvm
@@ -100,7 +105,7 @@ def latest_version(spark: SparkSession, base: str, prefix: str = "v", before: st
         name = status.getPath().getName()
         if not name.startswith(prefix) or (before is not None and name >= before):
             continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if not any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), mark)) for mark in COMPLETE_MARKS):
             continue
         if best is None or name > best[0]:
             best = (name, status.getPath().toString())
