@@ -31,8 +31,11 @@ CHUNK = ("path string, split bigint, at bigint, size bigint, next_at bigint, com
          "record_type string, refers_to bigint, payload_bytes bigint, payload_digest string")
 
 
-def write_warc(pages: DataFrame, folder: str) -> None:
-    """Write each page as one record into uncompressed archives below ``folder``.
+def write_warc(pages: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write each page as one record into archives below ``folder``.
+
+    A large archive is read in splits; with ``compression="gzip"`` it is
+    smaller and read by one task.
 
     Of pages with equal payloads of at least ``SHARED_FROM`` bytes, only the
     one with the largest page_id stores it; the others are revisit records
@@ -56,7 +59,7 @@ def write_warc(pages: DataFrame, folder: str) -> None:
         F.lit(f"\r\nWARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block),
         F.lit(BLANK), block)
-    pages.select(record).write.option("lineSep", BLANK).text(folder)
+    pages.select(record).write.option("lineSep", BLANK).text(folder, compression=compression)
 
 
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
