@@ -1,6 +1,6 @@
 """Web archives: writing pages as WARC records and reading them back in parallel.
 
-Archives are read in splits, so a task that starts in the middle of a file
+Large archives are read in splits, so a task that starts in the middle of a file
 cannot tell a record from the same magic words inside a payload.  Every task
 therefore reports each place that looks like a record, with the offset at
 which its declared length says the next one starts.  Pointer jumping from the
@@ -31,11 +31,11 @@ CHUNK = ("path string, split bigint, at bigint, size bigint, next_at bigint, com
          "record_type string, refers_to bigint, payload_bytes bigint, payload_digest string")
 
 
-def write_warc(pages: DataFrame, folder: str, compression: str = "none") -> None:
+def write_warc(pages: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Write each page as one record into archives below ``folder``.
 
-    A large archive is read in splits; with ``compression="gzip"`` it is
-    smaller and read by one task.
+    A compressed archive takes far less space and is read by one task; with
+    ``compression="none"`` a large archive is read in splits.
 
     Of pages with equal payloads of at least ``SHARED_FROM`` bytes, only the
     one with the largest page_id stores it; the others are revisit records
