@@ -27,11 +27,6 @@ def json_document(text: Column) -> Column:
     return F.when(single & ~closes_early, F.try_variant_get(as_array, "$[0]", "variant"))
 
 
-def first_char(text: Column) -> Column:
-    """First character after leading JSON white space; '' for blank text."""
-    return F.regexp_extract(text, f"^{_JSON_SPACE}(.)", 1)
-
-
 def is_blank(text: Column) -> Column:
     """True when the text is empty or only JSON white space."""
     return text.rlike(f"^{_JSON_SPACE}$")
@@ -43,19 +38,8 @@ def variant_kind(v: Column) -> Column:
     return F.when(F.is_variant_null(v), F.lit("NULL")).otherwise(F.regexp_extract(schema, r"^([A-Z]+)", 1))
 
 
-def field_is_string(doc: Column, field: str) -> Column:
-    """True when the object has the key (exact name) and its value is a JSON string."""
-    value = F.try_variant_get(doc, f"$.{field}", "variant")
-    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
-
-
-def field_text(doc: Column, field: str) -> Column:
-    """A member's value as text: strings decoded, other values as JSON text, null as NULL.
-
-    With an empty ``field`` the column itself is the value.
-    """
-    value = F.try_variant_get(doc, f"$.{field}", "variant") if field else doc
+def value_text(value: Column, as_written: Column) -> Column:
+    """A member's value as text: strings decoded, null as NULL, other values ``as_written``, their JSON text."""
     kind = variant_kind(value)
     return (F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-            .when(kind.isin("OBJECT", "ARRAY"), F.to_json(value))
-            .when(kind != "NULL", F.try_variant_get(value, "$", "string")))
+            .when(kind != "NULL", F.coalesce(as_written, F.to_json(value))))

@@ -33,6 +33,29 @@ def weekly_active_users(events: DataFrame) -> DataFrame:
     return per_user.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_events"))
 
 
+def weekly_user_lifecycle(events: DataFrame) -> DataFrame:
+    """Per week, how many users are new, stayed, came back, or were lost since the week before.
+
+    Each user's active weeks are compared with their neighbours; a week
+    followed by a pause also counts one lost user in the week after it.
+    """
+    weeks = events.select("user_id", week_start(F.col("event_timestamp")).alias("week_start")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("week_start")
+    before, after = F.lag("week_start").over(by_user), F.lead("week_start").over(by_user)
+    steps = weeks.select("week_start", before.alias("before"), after.alias("after"))
+    seen = (F.when(F.col("before").isNull(), "new")
+            .when(F.col("before") == F.date_sub("week_start", 7), "stayed").otherwise("returned"))
+    next_week = F.date_add("week_start", 7)
+    lost = F.when(F.col("after").isNull() | (F.col("after") > next_week), "lost")
+    moves = steps.select(F.explode(F.array(F.struct(F.col("week_start"), seen.alias("move")),
+                                           F.struct(next_week.alias("week_start"), lost.alias("move")))).alias("m")).select("m.*")
+    counts = moves.groupBy("week_start").agg(*[F.count_if(F.col("move") == m).alias(f"{m}_users")
+                                               for m in ("new", "stayed", "returned", "lost")])
+    calendar = weeks.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, INTERVAL 7 DAYS)")).alias("week_start"))
+    return calendar.join(counts, "week_start", "left").fillna(0)
+
+
 def daily_event_counts(events: DataFrame) -> DataFrame:
     """Events and distinct users per UTC day and exact event type."""
     per_user = _date(events).groupBy("event_date", "event_type", "user_id").agg(F.count(F.lit(1)).alias("n"))
@@ -225,3 +248,14 @@ WEEKLY_RETENTION_SQL = _DISTINCT + (
     "SELECT c.cohort_week, CAST((uw.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, s.cohort_size, "
     "count(*) AS n_active, count(*) / s.cohort_size AS retention "
     "FROM uw JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY 1, 2, 3")
+
+WEEKLY_USER_LIFECYCLE_SQL = (
+    "WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_timestamp)) AS DATE) AS w "
+    "FROM silver_events), f AS (SELECT user_id, min(w) AS w FROM a GROUP BY 1), "
+    "c AS (SELECT CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS week_start FROM a) "
+    "SELECT week_start, (SELECT count(*) FROM f WHERE f.w = week_start) AS new_users, "
+    "(SELECT count(*) FROM a JOIN a p USING (user_id) WHERE a.w = week_start AND p.w = week_start - 7) AS stayed_users, "
+    "(SELECT count(*) FROM a JOIN f USING (user_id) WHERE a.w = week_start AND f.w < week_start AND NOT EXISTS "
+    "(SELECT 1 FROM a p WHERE p.user_id = a.user_id AND p.w = week_start - 7)) AS returned_users, "
+    "(SELECT count(*) FROM a WHERE a.w = week_start - 7 AND NOT EXISTS "
+    "(SELECT 1 FROM a n WHERE n.user_id = a.user_id AND n.w = week_start)) AS lost_users FROM c")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import field_is_string, json_document, variant_kind
+from ..functions.documents import json_document, variant_kind
 from ..schema import CONTRACT_FIELDS
 
 ACCEPTED = "accepted"
@@ -39,16 +39,6 @@ def with_contract_outcome(requests: DataFrame, keep: tuple[str, ...], with_field
     return typed.select(*keep, outcome.otherwise(F.lit(ACCEPTED)).alias("outcome"), *fields)
 
 
-def contract_outcome(body: Column, content_type: Column) -> Column:
-    """The outcome as a single column expression (for use inside other projections)."""
-    doc = json_document(body)
-    outcome = F.when(~media_type_ok(content_type) | body.isNull(), F.lit(MALFORMED))
-    outcome = outcome.when(F.coalesce(variant_kind(doc) != "OBJECT", F.lit(True)), F.lit(MALFORMED))
-    for field in CONTRACT_FIELDS:
-        outcome = outcome.when(~field_is_string(doc, field), F.lit(f"bad_{field}"))
-    return outcome.otherwise(F.lit(ACCEPTED))
-
-
 def validate_contract(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Every request with its outcome; each resend is judged on its own."""
     return with_contract_outcome(requests, keep)

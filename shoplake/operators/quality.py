@@ -14,6 +14,8 @@ from ..functions.time import parse_event_time, seconds_between, time_shape, utc_
 from ..schema import CONTRACT_FIELDS, EVENT_KEY, SILVER_COLUMNS
 from ..session import durable
 from ..sources.bronze import read_bronze
+from .clean import require_event_time, require_user, with_event_time
+from .ingest import project_contract
 
 _KEY = list(EVENT_KEY)
 
@@ -186,6 +188,43 @@ def bronze_silver_reconcile(cleaned: DataFrame, silver: DataFrame) -> DataFrame:
             .select(*_KEY, F.when(F.col("b") == 1, "bronze_only").otherwise("silver_only").alias("side")))
 
 
+def requests_landed_reconcile(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Accepted requests whose event never landed, and raw objects no accepted request explains.
+
+    Events are equal when all four texts are; a resend counts as landed when
+    either copy did.  An object is explained when it holds events and each
+    equals an accepted request's.
+    """
+    sent = project_contract(requests)
+    held = read_bronze(objects, keep=("object_name", "written_at"), keep_empty=True)
+    fields = list(CONTRACT_FIELDS)
+    missing = sent.join(held.select(*fields), fields, "left_anti").select(
+        F.lit("not_landed").alias("problem"), F.col("request_id").alias("id"), F.col("received_at").alias("seen_at"))
+    unexplained = held.join(sent.select(*fields), fields, "left_anti").select(
+        F.lit("unexplained").alias("problem"), F.col("object_name").alias("id"), F.col("written_at").alias("seen_at"))
+    return missing.unionByName(unexplained).distinct()
+
+
+def event_load_delay(objects: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per UTC day of landing: events, how many reached silver, and their mean and longest delay in seconds.
+
+    Each side's earliest time per event key comes from one grouped aggregate
+    over both, which treats NULLs as equal without a null-safe join.
+    """
+    rows = read_bronze(objects, keep=("written_at",)).transform(with_event_time)
+    landed = rows.transform(require_user).transform(require_event_time).select(
+        *_KEY, F.col("written_at").alias("landed_at"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    known = loaded.select(*_KEY, F.lit(None).cast("timestamp").alias("landed_at"),
+                          F.col("processing_timestamp").alias("loaded_at"))
+    events = (landed.unionByName(known).groupBy(*_KEY)
+              .agg(F.min("landed_at").alias("landed_at"), F.min("loaded_at").alias("loaded_at"))
+              .where("landed_at IS NOT NULL"))
+    delay = seconds_between(F.col("loaded_at"), F.col("landed_at"))
+    return events.groupBy(utc_date(F.col("landed_at")).alias("write_date")).agg(
+        F.count(F.lit(1)).alias("n_events"), F.count("loaded_at").alias("n_loaded"),
+        F.avg(delay).alias("avg_delay_seconds"), F.max(delay).cast("double").alias("max_delay_seconds"))
+
+
 def rejections_by_replica(judged: DataFrame) -> DataFrame:
     """Outcomes per service replica and UTC hour, with their share of that hour."""
     counts = (judged.withColumn("hour", F.date_trunc("hour", F.col("received_at")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import seconds_between, utc_date
-from ..schema import PURCHASE
+from ..schema import CART, PURCHASE, VIEW
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -89,20 +89,25 @@ def _running_max(df: DataFrame, partition: list[str], order: list[str], value: s
     return out.drop(b, "_in_bucket", "_before")
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = 1800,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Sessions: a user's events split where more than ``gap_seconds`` pass.
+def with_session_start(events: DataFrame, gap_seconds: int = 1800,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``session_start``: a user's events are split where more than ``gap_seconds`` pass.
 
     A gap of exactly ``gap_seconds`` stays in the session; equal times stay
-    together.  Each event is assigned the latest session start at or before
-    it, and sessions are then a grouped aggregate.
+    together.  Each event gets the latest session start at or before it.
     """
     order = ["event_timestamp", "event_type", "item_id"]
     with_prev = with_predecessor(events, ["user_id"], order, ["event_timestamp"], bucket_seconds)
     gap = seconds_between(F.col("event_timestamp"), F.col("prev_event_timestamp"))
     starts = with_prev.withColumn(
         "_start", F.when(~F.col("has_prev") | (gap > gap_seconds), F.col("event_timestamp")))
-    assigned = _running_max(starts, ["user_id"], order, "_start", "session_start", bucket_seconds)
+    return _running_max(starts, ["user_id"], order, "_start", "session_start", bucket_seconds)
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = 1800,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per session (see ``with_session_start``): its end, events, items and whether it has a purchase."""
+    assigned = with_session_start(events, gap_seconds, bucket_seconds)
     per_item = assigned.groupBy("user_id", "session_start", "item_id").agg(
         F.max("event_timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
         F.max(F.coalesce(F.col("event_type") == PURCHASE, F.lit(False))).alias("bought"))
@@ -111,6 +116,24 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800,
         F.count("item_id").alias("n_items"), F.max("bought").alias("has_purchase"))
 
 
+def session_funnel(events: DataFrame, gap_seconds: int = 1800,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """For each session, whether it went from a view on to a cart and on to a purchase.
+
+    A step counts when it happens at or after the earliest step before it;
+    items play no part.  Sessions without any of the steps are included.
+    """
+    at, kind, session = F.col("event_timestamp"), F.col("event_type"), ["user_id", "session_start"]
+    assigned = with_session_start(events, gap_seconds, bucket_seconds).select(*session, "event_type", "event_timestamp")
+    sessions = assigned.groupBy(*session).agg(F.min(F.when(kind == VIEW, at)).alias("viewed_at"),
+                                              F.max(F.when(kind == PURCHASE, at)).alias("last_purchase"))
+    carts = _attach(assigned.where(kind == CART), sessions.select(*session, "viewed_at"), session)
+    carted = carts.where(at >= F.col("viewed_at")).groupBy(*session).agg(F.min(at).alias("carted_at"))
+    return _attach(sessions, carted, session).select(
+        *session, F.col("viewed_at").isNotNull().alias("viewed"), F.col("carted_at").isNotNull().alias("carted"),
+        F.coalesce(F.col("last_purchase") >= F.col("carted_at"), F.lit(False)).alias("purchased"))
+
+
 def session_summary(sessions: DataFrame) -> DataFrame:
     """Daily session count, mean length and duration, bounce and purchase shares."""
     s = sessions.withColumn("event_date", utc_date(F.col("session_start")))
@@ -151,14 +174,26 @@ _ORDERED = (
     "row_number() OVER w AS rn FROM ev "
     "WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp, event_type NULLS FIRST, item_id NULLS FIRST)) ")
 
-USER_SESSIONS_SQL = _ORDERED + (
+_IN_SESSIONS = _ORDERED + (
     ", s AS (SELECT *, sum(CASE WHEN rn = 1 OR epoch_us(event_timestamp) - epoch_us(prev_ts) > 1800000000 "
     "THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_type NULLS FIRST, "
-    "item_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS sid FROM o) "
+    "item_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS sid FROM o) ")
+
+USER_SESSIONS_SQL = _IN_SESSIONS + (
     "SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, "
     "count(*) AS n_events, count(DISTINCT item_id) AS n_items, "
     "coalesce(bool_or(event_type = 'purchase'), false) AS has_purchase FROM s GROUP BY user_id, sid")
 
+SESSION_FUNNEL_SQL = _IN_SESSIONS + (
+    ", v AS (SELECT *, min(event_timestamp) OVER w AS session_start, "
+    "min(event_timestamp) FILTER (WHERE event_type = 'view_item') OVER w AS viewed_at FROM s "
+    "WINDOW w AS (PARTITION BY user_id, sid)), "
+    "c AS (SELECT *, min(event_timestamp) FILTER (WHERE event_type = 'add_to_cart' AND event_timestamp >= viewed_at) "
+    "OVER (PARTITION BY user_id, sid) AS carted_at FROM v) "
+    "SELECT user_id, session_start, bool_or(viewed_at IS NOT NULL) AS viewed, bool_or(carted_at IS NOT NULL) AS carted, "
+    "coalesce(bool_or(event_type = 'purchase' AND event_timestamp >= carted_at), false) AS purchased "
+    "FROM c GROUP BY 1, 2")
+
 SESSION_SUMMARY_SQL = (
     "WITH sessions AS (" + USER_SESSIONS_SQL + ") "
     "SELECT CAST(timezone('UTC', session_start) AS DATE) AS event_date, count(*) AS n_sessions, "

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_date
 from ..operators.clean import clean_events, run_stamp
 from ..operators.ingest import ACCEPTED, encode_json, ingest_report, object_name, with_contract_outcome
-from ..operators.quality import require_valid_silver
+from ..operators.quality import require_valid_silver, requests_landed_reconcile
 from ..operators.summary import count_by, distinct_events, summarize_events
 from ..schema import EVENT_KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from ..session import checkpoint_root, configure, durable
@@ -53,9 +53,9 @@ class Layers:
     gold: str
     fmt: str = "parquet"
 
-    def require(self) -> "Layers":
-        """Fail before any work when a location is missing."""
-        for name in ("raw", "silver", "gold"):
+    def require(self, *names: str) -> "Layers":
+        """Fail before any work when one of the named locations (all by default) is missing."""
+        for name in names or ("raw", "silver", "gold"):
             if not getattr(self, name):
                 raise ValueError(f"the {name} location is not configured")
         return self
@@ -214,7 +214,7 @@ def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False
     Returns all rows with the run's stamp, read back.
     """
     configure(spark)
-    layers.require()
+    layers.require("raw", "silver")
     at = at or run_stamp()
     objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
     cleaned = clean_raw(objects, at)
@@ -256,6 +256,11 @@ def silver_to_gold(spark: SparkSession, layers: Layers, distinct: bool = False,
     return replace_table(gold, layers.gold, name=name, fmt=layers.fmt)
 
 
+def current_gold(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The newest complete gold."""
+    return table_scan(spark, latest_version(spark, layers.gold) or layers.gold, layers.fmt)
+
+
 def publish_summary(spark: SparkSession, gold_path: str, name: str = GOLD_TABLE, fmt: str = "parquet",
                     namespace_location: str | None = None) -> DataFrame:
     """Create the namespace if absent, bind the name to the gold files, read by name."""
@@ -273,7 +278,7 @@ def rebuild_from_bronze(spark: SparkSession, layers: Layers, objects: DataFrame
     return table_scan(spark, silver_to_gold(spark, layers), layers.fmt)
 
 
-def _with_retries(step: Callable[[bool], Result], retries: int) -> Result:
+def with_retries(step: Callable[[bool], Result], retries: int) -> Result:
     """The step's result; a failed step runs again up to ``retries`` times, told that it does."""
     for attempt in range(retries):
         try:
@@ -298,15 +303,48 @@ def refresh(spark: SparkSession, requests: DataFrame, layers: Layers, safe: bool
     """
     layers.require()
     resumed, at = at is not None, at or run_stamp()
-    _with_retries(lambda again: land_requests(requests, layers.raw, layers.fmt), retries)
-    appended = _with_retries(
+    with_retries(lambda again: land_requests(requests, layers.raw, layers.fmt), retries)
+    appended = with_retries(
         lambda again: bronze_to_silver(spark, layers, only_new=safe, at=at, resume=again or resumed), retries)
     require_valid_silver(appended)
-    gold_path = _with_retries(lambda again: silver_to_gold(spark, layers), retries)
-    return _with_retries(lambda again: publish_summary(spark, gold_path, name, layers.fmt, namespace_location),
+    gold_path = with_retries(lambda again: silver_to_gold(spark, layers), retries)
+    return with_retries(lambda again: publish_summary(spark, gold_path, name, layers.fmt, namespace_location),
                          retries)
 
 
+def restore_silver(spark: SparkSession, layers: Layers, undo_from: datetime, removed_base: str) -> DataFrame:
+    """Undo the runs stamped ``undo_from`` or later: silver loses their rows and gold is recounted.
+
+    The removed rows are saved below ``removed_base`` before the smaller
+    silver comes into force.  Restoring again finds none and only recounts.
+    """
+    configure(spark)
+    silver = current_silver(spark, layers).select(*SILVER_COLUMNS)
+    undone = F.coalesce(F.col("processing_timestamp") >= F.lit(undo_from), F.lit(False))
+    if not silver.where(undone).isEmpty():
+        replace_table(silver.where(undone), removed_base, fmt=layers.fmt)
+        replace_silver(silver.where(~undone), layers)
+    return table_scan(spark, silver_to_gold(spark, layers), layers.fmt)
+
+
+def recover_lost_requests(spark: SparkSession, requests: DataFrame, layers: Layers,
+                          at: datetime | None = None) -> DataFrame:
+    """After an outage, land accepted requests whose event the raw store lacks, then bring silver and gold up to date.
+
+    Every step adds only what is missing, so a stopped or repeated run ends
+    like one clean run.  Returns the rows appended to silver, those of a
+    stopped run included when called with its stamp ``at``.
+    """
+    layers.require()
+    lost = requests_landed_reconcile(requests, table_scan(spark, layers.raw, layers.fmt)).where("problem = 'not_landed'")
+    # Fixed before landing, which adds to the store that the search reads.
+    land_requests(durable(requests.join(lost.select(F.col("id").alias("request_id")), "request_id", "left_semi")),
+                  layers.raw, layers.fmt)
+    appended = bronze_to_silver(spark, layers, only_new=True, at=at)
+    silver_to_gold(spark, layers)
+    return appended
+
+
 # -- rewrites and merges --------------------------------------------------------
 
 def compact_silver(silver: DataFrame) -> DataFrame:

@@ -113,6 +113,16 @@ def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows(_t(spark, folder, "bronze_objects"))[0]
 
 
+def requests_landed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted requests that never landed, and raw objects no accepted request explains."""
+    return quality.requests_landed_reconcile(_t(spark, folder, "collect_requests"), _t(spark, folder, "landed_objects"))
+
+
+def event_load_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of landing, how many events reached silver and how long they took."""
+    return quality.event_load_delay(_t(spark, folder, "landed_objects"), _t(spark, folder, "loaded_events"))
+
+
 # -- bronze to silver to gold ---------------------------------------------------------
 
 def _layers(spark: SparkSession, folder: str, name: str) -> L.Layers:
@@ -219,6 +229,11 @@ def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weekly_active_users(_events(spark, folder))
 
 
+def weekly_user_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """New, staying, returning and lost users per week."""
+    return activity.weekly_user_lifecycle(_t(spark, folder, "silver_events"))
+
+
 def daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per UTC day and event type."""
     return activity.daily_event_counts(_events(spark, folder))
@@ -316,6 +331,11 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.user_sessions(_events(spark, folder))
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each session went from view to cart to purchase."""
+    return sequences.session_funnel(_events(spark, folder))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily session count, length, duration, bounce and purchase shares."""
     return sequences.session_summary(sequences.user_sessions(_events(spark, folder)))

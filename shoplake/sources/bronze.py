@@ -12,27 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.documents import field_text, is_blank, json_document, variant_kind
+from ..functions.documents import is_blank, json_document, value_text, variant_kind
 from ..schema import BRONZE_EVENT_SCHEMA, CONTRACT_FIELDS
 
 
-def _null_variant() -> Column:
-    return F.try_parse_json(F.lit(None).cast("string"))
+def _event(doc: Column, text: Column) -> Column:
+    return F.struct(doc.alias("doc"), text.alias("text"))
 
 
 def _events_from(content: Column, doc: Column) -> Column:
-    """Array of event objects in one object's text, given its parsed document.
+    """Array of event objects, parsed and as text, in one object's text, given its parsed document.
 
     An object gives itself; an array gives its elements that are objects;
     blank text gives nothing; text that is not exactly one JSON value, or a
     bare scalar, gives a single unreadable (NULL) event.
     """
     kind = variant_kind(doc)
-    elements = F.try_variant_get(doc, "$", "array<variant>")
-    return (F.when(is_blank(content) | content.isNull(), F.filter(F.array(_null_variant()), lambda e: F.lit(False)))
-            .when(kind == "OBJECT", F.array(doc))
-            .when(kind == "ARRAY", F.filter(elements, lambda e: variant_kind(e) == "OBJECT"))
-            .otherwise(F.array(_null_variant())))
+    no_text = F.lit(None).cast("string")
+    unreadable = F.array(_event(F.try_parse_json(no_text), no_text))
+    elements = F.arrays_zip(F.try_variant_get(doc, "$", "array<variant>").alias("doc"),
+                            F.coalesce(F.from_json(content, "array<string>"), F.array().cast("array<string>")).alias("text"))
+    return (F.when(is_blank(content) | content.isNull(), F.filter(unreadable, lambda e: F.lit(False)))
+            .when(kind == "OBJECT", F.array(_event(doc, content)))
+            .when(kind == "ARRAY", F.filter(elements, lambda e: variant_kind(e["doc"]) == "OBJECT"))
+            .otherwise(unreadable))
 
 
 def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
@@ -57,11 +60,12 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
         .alias("position", "_event"),
         *([F.col("_doc").isNotNull().alias("readable")] if with_readable else []))
     values = exploded.select(
-        *keep, "position", *(["readable"] if with_readable else []),
-        *[F.try_variant_get(F.col("_event"), f"$.{f}", "variant").alias(f"_v_{f}") for f in CONTRACT_FIELDS])
+        *keep, "position", *(["readable"] if with_readable else []), F.col("_event.text").alias("_text"),
+        *[F.try_variant_get(F.col("_event.doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in CONTRACT_FIELDS])
     extra = ["position"] if with_position or keep_empty else []
     extra += ["readable"] if with_readable else []
-    return values.select(*keep, *extra, *[field_text(F.col(f"_v_{f}"), "").alias(f) for f in CONTRACT_FIELDS])
+    written = F.from_json("_text", BRONZE_EVENT_SCHEMA)
+    return values.select(*keep, *extra, *[value_text(F.col(f"_v_{f}"), written[f]).alias(f) for f in CONTRACT_FIELDS])
 
 
 def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
