@@ -24,7 +24,7 @@ from .common import lower_words, raw, read
 
 WINDOW, STEP = 64, 32  # words
 RANK, EXTRA = 256, 16  # latent dimensions, and additional random ones for accuracy
-ITEMS = 1000  # passages per model; more passages make more models
+ITEMS = RANK  # passages per model, so that each keeps its full vector; more passages make more models
 COSINE = 0.3
 VERBATIM, REWORDED, ANSWER = 0.8, 0.5, 0.7  # shares of a passage's words, and of its rarest third
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -49,7 +49,7 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], holders: dict[bytes, int], documents: int, products):
         words = [terms(t) for _, t in items]
-        self.items = [i for i, _ in items]
+        self.items, self.texts = [i for i, _ in items], frozenset(items)
         self.places = {w: n for n, w in enumerate(sorted(set().union(*words)))}
         self.passages = [[self.places[w] for w in ws] for ws in words]
         self.weight = np.array([np.log((documents + 1) / (holders.get(w, 0) + 1)) + 0.01 for w in self.places], np.float32)
@@ -81,9 +81,8 @@ class PassageIndex:
             row /= max(np.linalg.norm(row), 1e-9)
         return rows
 
-    def search(self, text: bytes) -> list[tuple[int, float, float]]:
-        """(passage, cosine, share of its words in order) of each passage the text holds."""
-        words = terms(text)
+    def search(self, words: list[bytes]) -> list[tuple[int, float, float]]:
+        """(passage, cosine, share of its words in order) of each passage that a text with these terms holds."""
         if self.telling.isdisjoint(words):
             return []
         ids = np.array([self.places.get(w, -1) for w in words], np.int64)
@@ -131,14 +130,13 @@ def _basis(benchmark: DataFrame):
     def products(index: PassageIndex) -> np.ndarray:
         width = min(RANK, len(index.items)) + EXTRA
         probe = np.random.default_rng(0).standard_normal((len(index.places), width))
-        wanted = set(index.items)
 
         def multiplied(right: np.ndarray) -> np.ndarray:
             """The matrix's transpose times the matrix times ``right``, summed over partitions."""
             def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total = np.zeros(right.shape)
                 for batch in batches:
-                    own = [t for i, t in zip(batch.column(0).to_pylist(), raw(batch.column(1))) if i in wanted]
+                    own = [t for i, t in zip(batch.column(0).to_pylist(), raw(batch.column(1))) if (i, t) in index.texts]
                     for some in batched(own, 256):
                         rows = index.matrix(list(some))
                         total += rows.T @ (rows @ right)
@@ -171,7 +169,8 @@ def leaks(text: str | Column, indexes: list[PassageIndex]) -> Column:
 
     @F.arrow_udf(kind)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(names, x)) for index in indexes for x in index.search(t)] for t in raw(texts)], arrow)
+        return pa.array([[dict(zip(names, x)) for index in indexes for x in index.search(words)]
+                         for words in map(terms, raw(texts))], arrow)
 
     return search(text)
 

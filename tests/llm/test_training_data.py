@@ -219,6 +219,19 @@ def test_leaks_verbatim_and_reworded_are_found_and_prose_is_not(spark, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_every_verbatim_leak_is_found_among_many_passages(spark):
+    rng = random.Random(11)
+    common = prose(300, 12).split()
+    # Related pairs outweigh the passages that share no word with any other.
+    pairs = [" ".join([*(f"p{i // 2}x{k}" for k in range(20)), *(f"q{i}x{k}" for k in range(10))]) for i in range(700)]
+    alone = [" ".join(f"a{i}x{k}" for k in range(30)) for i in range(400)]
+    items = [*enumerate(rng.sample(pairs + alone, 1100)), (0, prose(30, 13))]  # two passages share an id
+    rows = [(n, " ".join([*rng.choices(common, k=70), t, *rng.choices(common, k=70)])) for n, (_, t) in enumerate(items)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(n, i) for n, (i, _) in enumerate(items)} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_warc_round_trip_with_records_inside_payloads(spark):
     inner = "a\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\nWARC/1.0\r\n"
     rows = [(i, f"http://h/{i}", f"<p>{i}</p>" + inner * (i % 3) + "x" * (400 * (i % 5))) for i in range(60)]
