@@ -29,18 +29,31 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
-# One alternative per kind, tried in this order where several could start at one place.
-PATTERN = re.compile(r"""
-    (?P<email>[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-  | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
-  | (?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,4})?)(?!\w)
-  | (?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])
-  | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-  | (?<!\w)(?P<card>\d(?:[\x20-]?\d){12,18})(?!\w)
-  | (?<!\w)(?P<phone>\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,4}){2,4}
-                    |\(\d{3}\)\x20?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)
-""", re.VERBOSE | re.ASCII)
-KINDS = tuple(PATTERN.groupindex)
+# Tried in this order where several kinds could start at one place.
+PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in {
+    "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)",
+    "date": r"(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
+    "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+             r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+}.items()}
+ANY = re.compile("|".join(p.pattern for p in PATTERNS.values()), re.ASCII)
+KINDS = tuple(PATTERNS)
+# Card numbers as they are printed, or without separators.
+CARD = re.compile(r"(?<!\w)(?:\d{13,19}|(?:[3-6]\d|2[2-7])\d\d([ -])\d{4}\1\d{4}\1\d{4}|3\d{3}([ -])\d{6}\2\d{4,5})(?!\w)", re.ASCII)
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+# Digits after the country code, where all telephone numbers of a country have equally many.
+PHONE_LENGTHS = {"+1": 10, "+7": 10, "+27": 9, "+30": 10, "+31": 9, "+33": 9, "+34": 9, "+41": 9, "+45": 8, "+48": 9,
+                 "+57": 10, "+90": 10, "+91": 10, "+351": 9, "+420": 9, "+421": 9}
 HINT = re.compile(r"@|\d\D?\d\D?\d")  # every kind has an at sign or three close digits
 
 
@@ -153,6 +166,11 @@ def _ssn(text: str, key: bytes) -> str | None:
     return f"{value // 9999 // 99 + 1:03d}-{value // 9999 % 99 + 1:02d}-{value % 9999 + 1:04d}"
 
 
+def country_code(text: str) -> str:
+    """The country code at the start of a telephone number, with its plus sign; empty if there is none."""
+    return COUNTRY.match(re.sub(r"[^\d+]", "", text))[0] if text[0] == "+" else ""
+
+
 def _phone(text: str, key: bytes) -> str | None:
     country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
     digits = re.sub(r"\D", "", text[len(country):])
@@ -163,16 +181,64 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "ip": _ip, "iban": _iban, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
-def replace_personal_data(text: str, key: bytes) -> tuple[str, dict[str, int]]:
-    """The text with pseudonyms for personal data, and how many of each kind were replaced."""
-    counts = dict.fromkeys(KINDS, 0)
+def shortened(found: str) -> list[str]:
+    """All of a match, then what is left when it ends at an earlier separator, longest first."""
+    return [found, *(found[:m.start()] for m in reversed(list(re.finditer(r"[ .-]", found))))]
+
+
+def full_ibans(found: str) -> list[str]:
+    """Readings that are as long as IBANs of their country."""
+    return [f for f in shortened(found) if len(f.replace(" ", "")) == IBAN_LENGTHS.get(f[:2])]
 
-    def swap(match: re.Match) -> str:
-        new = REPLACE[match.lastgroup](match[0], key)
-        counts[match.lastgroup] += new is not None
-        return match[0] if new is None else new
 
-    return (PATTERN.sub(swap, text) if HINT.search(text) else text), counts
+def readings(kind: str, match: re.Match, strict: bool) -> list[str]:
+    """What a match may stand for, likeliest first: a neighbouring number or word may have been taken in.
+
+    ``strict`` admits cards only as they are printed, or without separators.
+    """
+    found = match[0]
+    if kind not in ("iban", "card", "phone"):
+        return [found]
+    forms = shortened(found)
+    if kind == "card":
+        usual = CARD.match(found)
+        later = CARD.search(match.string, match.start() + 1, match.end() + 24)
+        if strict or later and later.start() < match.end() and not luhn(re.sub(r"\D", "", later[0])):
+            forms = []
+        elif not found[:4].isdigit():
+            forms = [found]
+        return [*([usual[0]] if usual else []), *(f for f in forms if 13 <= sum(map(str.isdigit, f)))]
+    if kind == "iban":
+        later = (PATTERNS["iban"].match(match.string, match.start() + m.end()) for m in re.finditer(" ", found))
+        if any(iban_rest(f.replace(" ", "")) == 1 for m in later if m for f in full_ibans(m[0])):
+            forms = []
+        return full_ibans(found) + forms
+    code = country_code(found)
+    wanted = PHONE_LENGTHS.get(code)
+    return sorted(forms, key=lambda f: len(re.sub(r"\D", "", f)[len(code[1:]):].lstrip("0")) != wanted) if code else [found]
+
+
+def replace_personal_data(text: str, key: bytes) -> tuple[str, dict[str, int]]:
+    """The text with pseudonyms for personal data, and how many of each kind were replaced.
+
+    Where a match holds no valid value from its start, the search goes on
+    inside it.  Telephone numbers end where their country's do, if those have
+    one length; elsewhere a number that follows directly may be taken in.
+    """
+    counts, parts = dict.fromkeys(KINDS, 0), []
+    done = at = refused = 0
+    while match := ANY.search(text, at) if at or HINT.search(text) else None:
+        start = match.start()
+        tried = ((kind, form, REPLACE[kind](form, key)) for kind, pattern in PATTERNS.items()
+                 if (own := pattern.match(text, start)) for form in readings(kind, own, start < refused))
+        kind, form, new = next((t for t in tried if t[2] is not None), (None, "", None))
+        if new is None:
+            at, refused = start + 1, max(refused, match.end())
+        else:
+            parts += text[done:start], new
+            done = at = start + len(form)
+            counts[kind] += 1
+    return "".join([*parts, text[done:]]), counts
 
 
 def pseudonymised(text: str | Column, key: bytes) -> Column:

@@ -201,6 +201,18 @@ def test_pseudonyms_keep_format_and_links():
         assert sorted(values) == list(range(size)) and (size == 1 or all(v != i for i, v in enumerate(values)))
 
 
+def test_personal_data_next_to_other_numbers_is_replaced_alike():
+    def safe(text: str) -> str:
+        return pseudonyms.replace_personal_data(text, b"k" * 32)[0]
+
+    # Invented personal data: the numbers only have right check digits.
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "+1 555 123 4567"
+    for value, before, after in ((card, "", " 12/27"), (card, "", " 123"), (card, "12 ", ""), (card, "1234 ", " 99"),
+                                 (iban, "", " EUR"), (iban, "AB12 ", " EUR 100"), (phone, "", " 10 am"), (phone, "7 ", " 12 34")):
+        assert safe(value) != value and safe(before + value + after) == before + safe(value) + after
+    assert safe("555-123-4567 1234") == safe("555-123-4567") + " 1234"
+
+
 def test_protect_keeps_rows_and_columns(docs):
     safe = pseudonyms.protect(docs, b"key")
     assert safe.columns == docs.columns and Counter(map(tuple, safe.collect())) == Counter(map(tuple, docs.collect()))
