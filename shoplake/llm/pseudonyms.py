@@ -172,9 +172,13 @@ def country_code(text: str) -> str:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    digits = re.sub(r"\D", "", text[len(country):])
-    return country + refill(text[len(country):], recode(digits, key, "phone")) if 6 <= len(digits) <= 14 else None
+    code = country_code(text)
+    # A zero in brackets after the code is dialled within the country only.
+    start = re.match(r"\D*".join(map(re.escape, code)) + r"(?:\D?\(0\))?", text).end() if code else 0
+    digits = re.sub(r"\D", "", text[start:])
+    if not 6 <= len(code[1:] + digits) <= 15:
+        return None
+    return text[:start] + refill(text[start:], recode(digits, key, "phone"))
 
 
 REPLACE: dict[str, Callable[[str, bytes], str | None]] = {

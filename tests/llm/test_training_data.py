@@ -213,6 +213,14 @@ def test_personal_data_next_to_other_numbers_is_replaced_alike():
     assert safe("555-123-4567 1234") == safe("555-123-4567") + " 1234"
 
 
+def test_phone_numbers_keep_their_link_in_every_spelling():
+    # Invented numbers.
+    for spellings in (("+15551234567", "+1 555 123 4567", "+1 (555) 123-4567", "+1.555.123.4567"),
+                      ("+442079460958", "+44 20 7946 0958", "+44 (0)20 7946 0958"), ("+35312345678", "+353 1 234 5678")):
+        found = {re.sub(r"\(0\)|[^\d+]", "", pseudonyms.replace_personal_data(s, b"k" * 32)[0]) for s in spellings}
+        assert len(found) == 1 and found != {spellings[0]}
+
+
 def test_protect_keeps_rows_and_columns(docs):
     safe = pseudonyms.protect(docs, b"key")
     assert safe.columns == docs.columns and Counter(map(tuple, safe.collect())) == Counter(map(tuple, docs.collect()))
