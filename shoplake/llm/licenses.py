@@ -29,12 +29,16 @@ NOTICES = {
                    "You may not use this file except in compliance with the Apache License version 2.0"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3"],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
+    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2.",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, version 2"],
+    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1.",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 2.1"],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3"],
     "BSD": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
                  "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -45,7 +49,10 @@ NOTICES = {
 FAMILIES = (*NOTICES, "none")
 RIGHTS = re.compile(r"licen[cs]|copyright|©|permission is|redistribut|public domain|creative commons|\bCC[ -]?(?:BY|0)\b",
                     re.IGNORECASE)
-ENDS = re.compile(r"\n|[.!?](?=\s)")
+PARAGRAPHS = re.compile(r"\n\s*\n")
+LINES = re.compile(r"\n|[.!?](?=\s)")
+# A full stop, unless a number follows as in "v. 2.0", or a line that begins a notice of its own.
+SENTENCES = re.compile(r"[.!?](?=\s+[^\d\s])|\n(?=\W*(?:Licen[cs]ed|Released|Dedicated|This|Permission|Redistribution|Copyright)\b)")
 SAMPLE = 2000  # ordinary sentences that training may take from the corpus
 SPOILED = 40  # spoiled copies of each notice
 
@@ -108,17 +115,34 @@ def confirmed(text: str, family: str, share: float = 0.7) -> bool:
     return any(len(held & wanted) >= share * len(wanted) for wanted in map(grams, NOTICES[family]))
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Bounds of the sentences that speak of rights."""
-    found, end = [], 0
-    for match in RIGHTS.finditer(text):
-        if match.start() < end:
-            continue
-        begin = max((text.rfind(mark, end, match.start()) + len(mark) for mark in ("\n", ". ", "! ", "? ")
-                     if text.rfind(mark, end, match.start()) >= 0), default=end)
-        stop = ENDS.search(text, match.end())
-        end = stop.end() if stop else len(text)
-        found.append((begin, end))
+def pieces(text: str, begin: int, end: int, ends: re.Pattern) -> list[tuple[int, int]]:
+    """Bounds of the parts between ``ends`` that speak of rights."""
+    stops = [*(m.end() for m in ends.finditer(text, begin, end)), end]
+    parts = [(b - len(text[a:b].lstrip()), b) for a, b in zip([begin, *stops], stops)]
+    return [(a, b) for a, b in parts if RIGHTS.search(text, a, b)]
+
+
+def find_notices(text: str, model: LicenceModel) -> list[tuple[int, int, str, float]]:
+    """Bounds, family and probability of each notice.
+
+    Sentences may run over several lines.  One that names no family is judged
+    line by line, as lists of notices have no full stops, and a paragraph
+    whose sentences name none is judged as a whole.
+    """
+    def judged(bounds: list[tuple[int, int]]) -> list[tuple[int, int, str, float]]:
+        return [x for a, b in bounds if (x := (a, b, *model.predict(text[a:b])))[2] != "none"]
+
+    found = []
+    for begin, end in pieces(text, 0, len(text), PARAGRAPHS) if RIGHTS.search(text) else []:
+        own = []
+        for a, b in pieces(text, begin, end, SENTENCES):
+            whole, lines = judged([(a, b)]), judged(pieces(text, a, b, LINES))
+            if whole and whole[0][2] != "unknown":
+                lines = [x for x in lines if x[2] == whole[0][2]]
+            own += lines or whole
+        if all(x[2] == "unknown" for x in own):
+            own = [x for x in judged([(begin, end)]) if x[2] != "unknown"] or own
+        found += own
     return found
 
 
@@ -133,8 +157,7 @@ def licence_notices(text: str | Column, model: LicenceModel) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts.to_pylist():
-            judged = [(a, b, *model.predict(t[a:b])) for a, b in sentences(t or "")]
-            rows.append([dict(zip(("start", "end", "family", "probability"), x)) for x in judged if x[2] != "none"])
+            rows.append([dict(zip(("start", "end", "family", "probability"), x)) for x in find_notices(t or "", model)])
         return pa.array(rows, arrow)
 
     return find(text)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -187,6 +188,22 @@ def test_licences_are_named_and_prose_is_not(spark, docs):
     assert found[304] in ("", "unknown") and not any(f for i, f in found.items() if (i or 0) < 300)
 
 
+def test_licence_notices_that_run_over_several_lines_are_named():
+    model = licenses.LicenceModel([prose(20, i) for i in range(200)])
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    notices = {"GPL-3.0": gnu.format("General Public License", 3), "GPL-2.0": gnu.format("General Public License", 2),
+               "LGPL": gnu.format("Lesser General Public License", 2.1), "AGPL-3.0": gnu.format("Affero General Public License", 3),
+               "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                          "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."}
+    for family, notice in notices.items():
+        for width in (60, 70, 75, 80):
+            text = f"{prose(60, 1)}\n\n{textwrap.fill(notice, width)}\n\n{prose(60, 2)}"
+            assert {f for _, _, f, _ in licenses.find_notices(text, model)} - {"unknown"} == {family}, (family, width)
+    both = "Released under the MIT License\nLicensed under the Apache License, Version 2.0\n"
+    assert [f for _, _, f, _ in licenses.find_notices(both, model)] == ["MIT", "Apache-2.0"]
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"k" * 32
     # Invented personal data: the numbers only have right check digits.
