@@ -11,10 +11,12 @@ into powers of two, which need no padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,11 @@ PACKED = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 
 @cache
 def tokenizer(path: str) -> Encoding:
-    """A byte-pair tokenizer from its file of ranks; names of special tokens in a text are ordinary text."""
+    """A byte-pair tokenizer from its file of ranks, with the special tokens of the JSON file beside it."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {t["content"]: t["id"] for t in json.loads(Path(path).with_suffix(".json").read_bytes())["added_tokens"]}
+    return Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class FreeSpace:
@@ -125,7 +128,7 @@ def _tokenise(path: str, groups: int):
                 docs, texts = (c.to_pylist() for c in batch.slice(part, 256).columns)
                 rows = []
                 for doc, text in zip(docs, texts):
-                    ids = np.array([*tokenizer(path).encode_ordinary(text or ""), END], "<u4")
+                    ids = np.array([*tokenizer(path).encode(text or "", allowed_special="all"), END], "<u4")
                     rows += [(doc, at, len(ids), ids[at:at + LENGTH].tobytes()) for at in range(0, len(ids), LENGTH)]
                 columns = [pa.array(random.integers(groups, size=len(rows)), pa.int64()),
                            *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))]

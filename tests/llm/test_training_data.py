@@ -111,9 +111,10 @@ def test_jaccard_blocks_of_a_large_group_meet(docs, monkeypatch):
     assert Counter(jaccard.duplicate_groups(docs).drop("root").collect()) == whole
 
 
-def test_packing_holds_every_token_once(docs, texts):
+def test_packing_holds_every_token_once(spark, docs, texts):
+    marked = (108, f"{prose(30, 8)}<|endoftext|>{prose(30, 9)} <|endoftext|>\n")
+    docs, texts = docs.union(spark.createDataFrame([(*marked, "", "", "")], DOCS)), [*texts, marked]
     json = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    json.encode_special_tokens = True
     pieces = packing.pack(docs, packing.tokenizer_file()).collect()
     wanted = Counter()
     for i, t in texts:
