@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -29,6 +30,7 @@ from .common import raw, read
 LENGTH = 4096
 END = 1  # closes every document
 GROUP_CHARS = 48_000_000  # text of an average group, some three thousand sequences
+MARKS = frozenset((b",", b".", b";", b":", b"!", b"?"))
 CACHED_WORDS, CACHED_LENGTH = 300_000, 64
 PIECE = "group int, doc_id bigint, piece int, ids binary"
 PACKED = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, "
@@ -51,16 +53,17 @@ class WordTokens(dict):
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".", b";", b":", b"!", b"?") and word[-2:-1].isalnum():
-            return self[word[:-1]] + self[word[-1:]]
-        if word.isalpha() and not word.islower():
-            return self[word.lower()]
         ids = self.older.get(word)
         if ids is None:
-            # A word of plain letters needs no normalising and is never cut, so the model alone will do.
-            tokens = ([t.id for t in self.model.tokenize(word.decode())] if word.isalpha()
-                      else self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-            ids = np.array(tokens, "<u4").tobytes()
+            if word[-1:] in MARKS and word[-2:-1].isalnum():
+                ids = self[word[:-1]] + self[word[-1:]]
+            elif not word.isalpha():
+                ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            elif not word.islower():
+                ids = self[word.lower()]
+            else:
+                # A word of plain letters needs no normalising and is never cut, so the model alone will do.
+                ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
