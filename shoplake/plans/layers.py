@@ -7,21 +7,24 @@ switch the catalog name to it in one metadata update, so readers by name see
 the old or the new table, never a half-written one.  Old version folders
 are left in place for readers that still hold them.
 
-Silver in force is the newest complete version below its location, or the
-location itself before the first rewrite.  Every job reads and appends
-there, so a rebuild or a compaction counts for all jobs that follow.  A
-rewrite must not run beside an append, whose rows it would miss.
+Silver keeps a record of the folders in force (``sources.record``).  Batch runs,
+streamed runs and rewrites all change it by one entry each, so they can follow
+each other or overlap in any order: a run's rows appear all at once, rows
+appended while silver is rewritten stay, and each run of either kind starts from
+what all others have read and appended.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
 from typing import TypeVar
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
@@ -29,11 +32,12 @@ from ..operators.clean import clean_events, run_stamp
 from ..operators.ingest import ACCEPTED, encode_json, ingest_report, object_name, with_contract_outcome
 from ..operators.quality import require_valid_silver, requests_landed_reconcile
 from ..operators.summary import count_by, distinct_events, summarize_events
-from ..schema import EVENT_KEY, SILVER_COLUMNS, SILVER_SCHEMA
+from ..schema import DAILY_SUMMARY_SCHEMA, DATED_SILVER_SCHEMA, EVENT_KEY, SILVER_COLUMNS
 from ..session import checkpoint_root, configure, durable
 from ..sources.bronze import read_bronze
 from ..sources.catalog import create_namespace, register_external, register_view, sql_select
-from ..sources.tables import latest_version, table_append, table_exists, table_scan
+from ..sources.record import CHANGES, Record, commit, read_record, scan_folders, write_folder
+from ..sources.tables import latest_version, subfolders, table_append, table_exists, table_scan
 
 GOLD_TABLE = "analytics.user_event_summary"
 
@@ -86,20 +90,80 @@ def replace_table(df: DataFrame, base: str, name: str | None = None, fmt: str =
 
 # -- silver in force ------------------------------------------------------------
 
-def silver_path(spark: SparkSession, layers: Layers) -> str:
-    """Folder of the silver in force."""
-    return latest_version(spark, layers.silver) or layers.silver
+def silver_rows(spark: SparkSession, layers: Layers, folders: Iterable[str]) -> DataFrame:
+    """Rows of some of silver's folders with their UTC event date.
+
+    A folder from before silver had a record may lack the date; it is then
+    worked out from the event time.
+    """
+    folders = list(folders)
+    recorded = [f for f in folders if f.startswith(CHANGES)]
+    parts = [scan_folders(spark, layers.silver, recorded, DATED_SILVER_SCHEMA, layers.fmt)] if recorded or not folders else []
+    for folder in set(folders) - set(recorded):
+        rows = table_scan(spark, f"{layers.silver.rstrip('/')}/{folder}".rstrip("/"), layers.fmt)
+        parts.append(rows.select(*SILVER_COLUMNS, "event_date") if "event_date" in rows.columns else with_event_date(rows))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def current_silver(spark: SparkSession, layers: Layers) -> DataFrame:
     """All rows of the silver in force; none if nothing was appended yet."""
-    path = silver_path(spark, layers)
-    return table_scan(spark, path, layers.fmt, None if table_exists(spark, path) else SILVER_SCHEMA)
+    return silver_rows(spark, layers, read_record(spark, layers.silver).folders)
+
 
+def _change_silver(spark: SparkSession, layers: Layers, **change) -> Record | None:
+    """Commit a change; silver's view, if it has a name, follows."""
+    record = commit(spark, layers.silver, **change)
+    if record and record.name:
+        columns = ", ".join(DATED_SILVER_SCHEMA.names)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in DATED_SILVER_SCHEMA)
+        spark.sql(f"CREATE OR REPLACE VIEW {record.name} AS " + (" UNION ALL ".join(
+            f"SELECT {columns} FROM {layers.fmt}.`{layers.silver.rstrip('/')}/{folder}`" for folder in record.folders)
+            or f"SELECT {nothing} WHERE false"))
+    return record
 
-def replace_silver(rows: DataFrame, layers: Layers, name: str | None = None) -> str:
-    """Put ``rows`` in force as the whole of silver, one folder per UTC event date."""
-    return replace_table(with_event_date(rows), layers.silver, name, layers.fmt, ("event_date",))
+
+def append_run(rows: DataFrame, layers: Layers, known: Column | None = None, sources: Iterable[str] = ()) -> None:
+    """Append a run's rows to silver, all at once, one folder per UTC event date.
+
+    With ``known`` only rows whose event key no silver row that meets it has.  If another
+    run appends meanwhile, the rows just written are checked against the
+    other's before they count, so two runs side by side cannot both add a key.
+    """
+    spark, checked = rows.sparkSession, set()
+    rows = with_event_date(rows)
+    if known is not None:
+        rows = rows.persist()
+    first = rows
+    while True:
+        record = read_record(spark, layers.silver)
+        if known is not None and (unchecked := set(record.folders) - checked):
+            rows = append_new_events(rows, silver_rows(spark, layers, unchecked).where(known))
+        folders = write_folder(rows, layers.silver, layers.fmt, ("event_date",))
+        if _change_silver(spark, layers, added=folders, sources=sources, seen=record if known is not None else None):
+            first.unpersist()
+            return
+        checked |= set(record.folders)
+        rows = scan_folders(spark, layers.silver, folders, DATED_SILVER_SCHEMA, layers.fmt)
+
+
+def replace_silver(rows: DataFrame, layers: Layers, name: str | None = None) -> None:
+    """Put ``rows`` in force in place of all that silver holds at the call, one folder per UTC event date."""
+    spark = rows.sparkSession
+    record = read_record(spark, layers.silver)
+    _change_silver(spark, layers, added=write_folder(with_event_date(rows), layers.silver, layers.fmt, ("event_date",)),
+                   replaced=record.folders, name=name)
+
+
+def rewrite_silver(spark: SparkSession, layers: Layers, change: Callable[[DataFrame], DataFrame],
+                   name: str | None = None) -> None:
+    """Replace silver's rows by what ``change`` makes of them; rows appended meanwhile stay as they are.
+
+    Fails without a trace if another rewrite finished first.
+    """
+    record = read_record(spark, layers.silver)
+    rows = change(silver_rows(spark, layers, record.folders))
+    _change_silver(spark, layers, added=write_folder(with_event_date(rows), layers.silver, layers.fmt, ("event_date",)),
+                   replaced=record.folders, name=name)
 
 
 # -- collection ---------------------------------------------------------------
@@ -182,11 +246,12 @@ def clean_raw(objects: DataFrame, at: datetime | None = None) -> DataFrame:
 def append_new_events(cleaned: DataFrame, silver: DataFrame | None, dates: list | None = None) -> DataFrame:
     """Cleaned rows whose event key silver does not hold yet (NULLs equal).
 
-    When silver is partitioned by ``event_date``, only the silver dates that
+    When silver has an ``event_date``, only the silver dates that
     occur among the new rows are read: the dates (one per calendar day, so
     bounded by the span of the new rows, not their number) are collected
-    and become a partition filter, and the date joins with the key.  A
-    caller that knows the dates already passes them as ``dates``.
+    and become a partition filter, and the date joins with the key.  Files
+    without date folders are skipped by their smallest and largest event
+    time.  A caller that knows the dates already passes them as ``dates``.
     """
     if silver is None:
         return cleaned
@@ -197,8 +262,12 @@ def append_new_events(cleaned: DataFrame, silver: DataFrame | None, dates: list
     new = cleaned.withColumn("_date", utc_date(F.col("event_timestamp")))
     if dates is None:
         dates = [r[0] for r in new.select("_date").distinct().collect()]
-    old = silver.where(F.col("event_date").isin(dates)).select(*EVENT_KEY, "event_date")
-    cond = [new["_date"] == old["event_date"]] + [new[k].eqNullSafe(old[k]) for k in EVENT_KEY]
+    old = silver.where(F.col("event_date").isin(dates)).select(*EVENT_KEY, F.col("event_date").alias("_day"))
+    if dates:
+        first, last = (datetime.combine(d, time(), timezone.utc) for d in (min(dates), max(dates)))
+        old = old.where((F.col("event_timestamp") >= F.lit(first)) &
+                        (F.col("event_timestamp") < F.lit(last + timedelta(days=1))))
+    cond = [new["_date"] == old["_day"]] + [new[k].eqNullSafe(old[k]) for k in EVENT_KEY]
     return new.join(old, cond, "left_anti").drop("_date")
 
 
@@ -209,30 +278,42 @@ def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False
 
     With ``only_new`` rows whose key silver holds already are skipped, which
     makes reruns and retries safe.  With ``resume`` only the rows that a
-    stopped run with the same stamp ``at`` appended are skipped.  A new
-    silver gets one folder per event date; an older one keeps its layout.
+    stopped run with the same stamp ``at`` appended are skipped.
     Returns all rows with the run's stamp, read back.
     """
     configure(spark)
     layers.require("raw", "silver")
     at = at or run_stamp()
     objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
-    cleaned = clean_raw(objects, at)
     of_this_run = F.col("processing_timestamp") == F.lit(at)
-    path = silver_path(spark, layers)
-    by_date = True
-    if table_exists(spark, path):
-        silver = table_scan(spark, path, layers.fmt)
-        by_date = "event_date" in silver.columns
-        if only_new or resume:
-            cleaned = append_new_events(cleaned, silver if only_new else silver.where(of_this_run))
-    if by_date:
-        table_append(with_event_date(cleaned), path, layers.fmt, partition_by=("event_date",))
-    else:
-        table_append(cleaned.select(*SILVER_COLUMNS), path, layers.fmt)
+    append_run(clean_raw(objects, at), layers, F.lit(True) if only_new else of_this_run if resume else None)
     return current_silver(spark, layers).where(of_this_run).select(*SILVER_COLUMNS)
 
 
+def file_name(uri: str) -> str:
+    """A file's path without scheme and host, however Spark spells its address."""
+    return unquote(urlparse(uri).path)
+
+
+def clean_arrived(spark: SparkSession, layers: Layers, at: datetime | None = None) -> DataFrame:
+    """Clean the raw files that no run has read yet and append the events that silver lacks.
+
+    Streamed runs (``streaming.incremental_clean``) and these share silver's
+    record of files, so either goes on where the other stopped.  A run that
+    was stopped has read nothing.  Returns the rows with the run's stamp.
+    """
+    configure(spark)
+    layers.require("raw", "silver")
+    at = at or run_stamp()
+    if table_exists(spark, layers.raw):
+        raw, read = table_scan(spark, layers.raw, layers.fmt), read_record(spark, layers.silver).sources
+        if files := [f for f in raw.inputFiles() if file_name(f) not in read]:
+            objects = (spark.read.schema(raw.schema).option("basePath", layers.raw)
+                       .load([unquote(f) for f in files], format=layers.fmt))
+            append_run(clean_raw(objects, at), layers, F.lit(True), map(file_name, files))
+    return current_silver(spark, layers).where(F.col("processing_timestamp") == F.lit(at)).select(*SILVER_COLUMNS)
+
+
 def backfill_days(spark: SparkSession, layers: Layers, objects: DataFrame, first_day: date, last_day: date,
                   at: datetime | None = None) -> DataFrame:
     """Reprocess objects written on ``first_day``..``last_day`` (UTC), appending only new keys."""
@@ -319,11 +400,14 @@ def restore_silver(spark: SparkSession, layers: Layers, undo_from: datetime, rem
     silver comes into force.  Restoring again finds none and only recounts.
     """
     configure(spark)
-    silver = current_silver(spark, layers).select(*SILVER_COLUMNS)
     undone = F.coalesce(F.col("processing_timestamp") >= F.lit(undo_from), F.lit(False))
-    if not silver.where(undone).isEmpty():
-        replace_table(silver.where(undone), removed_base, fmt=layers.fmt)
-        replace_silver(silver.where(~undone), layers)
+
+    def without_undone(silver: DataFrame) -> DataFrame:
+        replace_table(silver.where(undone).select(*SILVER_COLUMNS), removed_base, fmt=layers.fmt)
+        return silver.where(~undone)
+
+    if not current_silver(spark, layers).where(undone).isEmpty():
+        rewrite_silver(spark, layers, without_undone)
     return table_scan(spark, silver_to_gold(spark, layers), layers.fmt)
 
 
@@ -417,20 +501,38 @@ def upsert_daily_summary(spark: SparkSession, layers: Layers, summary_base: str,
                          objects: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
     """Merge newly landed events into the daily (date, user, type) summary.
 
-    New events are the cleaned raw rows whose key silver lacks; they are
-    appended to silver, which records what the summary already counts, so a
-    repeated merge finds nothing new.  Only keys the new events touch
-    change; the merged summary is written as a new version.  A merge that
-    stopped after the append is finished by a call with its stamp ``at``.
+    New events are the cleaned raw rows whose key silver lacks.  Only the
+    summary's dates on which they happened are written again, and they all
+    change at once; a summary that has no folder per date yet gets them with
+    the first merge.  The summary's record names the runs it counts, so a
+    merge that stopped is finished, and one that did not is left alone, by
+    a call with its stamp ``at``.
     """
     at = at or run_stamp()
-    current = latest_version(spark, summary_base)
-    if current is None:
+    record = read_record(spark, summary_base)
+    if not record.number and not record.folders:
         raise ValueError(f"no summary below {summary_base}")
     appended = bronze_to_silver(spark, layers, only_new=True, objects=objects, at=at)
-    merged = merge_counts(table_scan(spark, current, layers.fmt), daily_summary(appended),
-                          ["event_date", "user_id", "event_type"], "n_events")
-    return table_scan(spark, replace_table(merged, summary_base, fmt=layers.fmt), layers.fmt)
+    run = at.astimezone(timezone.utc).isoformat()
+    if run not in record.sources:
+        dates = {r[0].isoformat() for r in appended.select(utc_date(F.col("event_timestamp"))).distinct().collect()}
+        touched = [f for f in record.folders if not f.startswith(CHANGES) or f.rpartition("=")[2] in dates]
+        merged = merge_counts(_summary_rows(spark, summary_base, touched, layers.fmt), daily_summary(appended),
+                              ["event_date", "user_id", "event_type"], "n_events")
+        written = write_folder(merged, summary_base, layers.fmt, ("event_date",))
+        record = commit(spark, summary_base, [f"{folder}/{day}" for folder in written
+                                              for day in subfolders(spark, f"{summary_base}/{folder}")], touched, [run])
+    return _summary_rows(spark, summary_base, record.folders, layers.fmt)
+
+
+def _summary_rows(spark: SparkSession, base: str, folders: Iterable[str], fmt: str) -> DataFrame:
+    """Rows of some of the daily summary's folders."""
+    folders = list(folders)
+    recorded = [f for f in folders if f.startswith(CHANGES)]
+    rows = scan_folders(spark, base, recorded, DAILY_SUMMARY_SCHEMA, fmt)
+    for folder in set(folders) - set(recorded):
+        rows = rows.unionByName(table_scan(spark, f"{base}/{folder}".rstrip("/"), fmt))
+    return rows
 
 
 def upsert_user_profile(spark: SparkSession, layers: Layers, profile_base: str,

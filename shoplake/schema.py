@@ -24,6 +24,16 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("processing_timestamp", T.TimestampType(), True),
 ])
 
+# Silver as stored, with the UTC event date that its folders are named for.
+DATED_SILVER_SCHEMA = T.StructType([*SILVER_SCHEMA, T.StructField("event_date", T.DateType(), True)])
+
+DAILY_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType(), True),
+    T.StructField("user_id", T.StringType(), True),
+    T.StructField("event_type", T.StringType(), True),
+    T.StructField("n_events", T.LongType(), True),
+])
+
 GOLD_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType(), True),
     T.StructField("event_type", T.StringType(), True),

@@ -26,6 +26,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(name == "_delta_log" or name[0] not in "_." for name in names)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders directly below ``path``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory() and "=" in s.getPath().getName())
+
+
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """The whole current table.  With its ``schema`` named, a table without files yet gives no rows."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import rawref
 from shoplake.operators.summary import summarize_distinct_events
-from shoplake.plans.layers import clean_raw
+from shoplake.plans.layers import Layers, clean_raw
 from shoplake.session import configure
 from shoplake.sources.tables import read_table
 from shoplake.streaming import incremental as S
@@ -40,14 +40,14 @@ def objects_stream(spark, sf01, tmp_path):
 
 def test_incremental_clean_with_restarts_equals_batch(spark, sf01, tmp_path, objects_stream):
     landing, checkpoint, slices = objects_stream
-    sink = str(tmp_path / "silver")
+    layers = Layers(raw=landing, silver=str(tmp_path / "silver"), gold="-")
     for i in slices:
         if i != 1:
-            out = S.incremental_clean(spark, landing, sink, checkpoint, max_files_per_trigger=1).collect()
+            out = S.incremental_clean(spark, layers, checkpoint, max_files_per_trigger=1).collect()
     keys = [(r.user_id, r.event_type, r.item_id, _utc(r.event_timestamp)) for r in out]
     assert len(keys) == len(set(keys))
     assert set(keys) == rawref.cleaned_keys(rawref.rows(sf01, "bronze_objects"))
-    again = S.incremental_clean(spark, landing, sink, checkpoint).count()
+    again = S.incremental_clean(spark, layers, checkpoint).count()
     assert again == len(keys)
 
 
@@ -127,9 +127,10 @@ def test_watermark_dedupe_and_stream_sessions(spark, sf01, tmp_path, objects_str
 
 
 def test_stream_goes_on_after_a_first_batch_without_events(spark, sf01, tmp_path):
-    landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "silver", "checkpoint"))
+    landing, silver, checkpoint = (str(tmp_path / n) for n in ("landing", "silver", "checkpoint"))
+    layers = Layers(raw=landing, silver=silver, gold="-")
     objects = read_table(spark, sf01, "bronze_objects")
     objects.limit(5).withColumn("content", F.lit("{}")).write.parquet(landing)  # made-up empty objects
-    assert S.incremental_clean(spark, landing, sink, checkpoint).count() == 0
+    assert S.incremental_clean(spark, layers, checkpoint).count() == 0
     objects.limit(50).write.mode("append").parquet(landing)
-    assert S.incremental_clean(spark, landing, sink, checkpoint).count() > 0
+    assert S.incremental_clean(spark, layers, checkpoint).count() > 0
