@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.time import parse_event_time as parse_event_time_col
-from .operators import activity, approx, funnels, graph, models, quality, sequences
+from .operators import activity, approx, cooccurrence, funnels, graph, models, quality, sequences
 from .operators.ingest import ingest_report as _ingest_report
 from .operators.ingest import validate_contract as _validate
 from .operators.summary import distinct_events, summarize_distinct_events
@@ -353,6 +353,11 @@ def item_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.damped_rank(sequences.item_transitions(events), nodes)
 
 
+def item_cooccurrence_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items most often viewed on the same user-days as each item."""
+    return cooccurrence.items_viewed_together(_t(spark, folder, "silver_events"))
+
+
 def user_item_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of users and items, labelled by their smallest item."""
     return graph.user_item_components(_t(spark, folder, "silver_events"))

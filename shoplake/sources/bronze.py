@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.documents import is_blank, json_document, value_text, variant_kind
 from ..schema import BRONZE_EVENT_SCHEMA, CONTRACT_FIELDS
+from .tables import qualify
 
 
 def _event(doc: Column, text: Column) -> Column:
@@ -81,6 +82,24 @@ def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("object_name"), *CONTRACT_FIELDS)
 
 
+def json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the folder's ``*.json`` files as a raw object, for ``read_bronze``.
+
+    So one event per file and many events per file read alike, and an
+    unreadable line is one unreadable object.  Other files and subfolders
+    play no part.
+    """
+    def depth(path: Column) -> Column:
+        return F.size(F.split(F.regexp_replace(path, "^[^/]*:/*|^/+", ""), "/"))
+
+    # A recursive listing takes subfolders for no partitions; their files then go by their depth.
+    files = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
+    lines = files.text(folder).select(
+        F.col("_metadata.file_name").alias("object_name"), F.col("value").alias("content"),
+        F.col("_metadata.file_path").alias("_path"))
+    return lines.where(depth(F.col("_path")) == depth(F.lit(qualify(spark, folder))) + 1).drop("_path")
+
+
 def land_json_files(events: DataFrame, folder: str) -> None:
     """Append events to a folder as JSON Lines, keys in contract order."""
     events.select(*CONTRACT_FIELDS).write.mode("append").json(folder)
