@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from .common import read
 
@@ -46,6 +47,20 @@ def tokenizer(path: str) -> Encoding:
     return Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def slower_tokenizer(path: str) -> Tokenizer:
+    """The JSON file's own tokenizer: the same ids from any text, at a quarter of the speed."""
+    return Tokenizer.from_file(str(Path(path).with_suffix(".json")))
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """A text's tokens.  The fast tokenizer refuses very long white space, which the other one takes."""
+    try:
+        return tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:
+        return slower_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 class FreeSpace:
     """A tournament tree whose leaves are the free tokens of sequences 0, 1, 2 and so on."""
 
@@ -128,7 +143,7 @@ def _tokenise(path: str, groups: int):
                 docs, texts = (c.to_pylist() for c in batch.slice(part, 256).columns)
                 rows = []
                 for doc, text in zip(docs, texts):
-                    ids = np.array([*tokenizer(path).encode(text or "", allowed_special="all"), END], "<u4")
+                    ids = np.array([*token_ids(path, text or ""), END], "<u4")
                     rows += [(doc, at, len(ids), ids[at:at + LENGTH].tobytes()) for at in range(0, len(ids), LENGTH)]
                 columns = [pa.array(random.integers(groups, size=len(rows)), pa.int64()),
                            *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))]
