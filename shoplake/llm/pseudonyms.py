@@ -27,18 +27,22 @@ from .common import read
 KEY_SETTING = "shoplake.pseudonym.key"
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
+LONGEST_ADDRESS = 320  # characters that an e-mail address may have
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+          "December")
+
 # Tried in this order where several kinds could start at one place.
 PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in {
-    "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+\x80-\U0010ffff-])[\w.%+\x80-\U0010ffff-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)",
-    "date": r"(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
+    "date": r"(?<![\w-])(?:\d{4}-\d\d-\d\d(?=T\d\d:|(?![\w-]))|(?:\d\d[./]\d\d[./]|\d{1,2} (?:" + "|".join(MONTHS) + r") )\d{4}(?![\w-]))",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
-             r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+             r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d{2} \d{4} \d{4}|0\d{3,4} \d{6})(?!\w)",
 }.items()}
 ANY = re.compile("|".join(p.pattern for p in PATTERNS.values()), re.ASCII)
 KINDS = tuple(PATTERNS)
@@ -115,7 +119,9 @@ def refill(shape: str, digits: str) -> str:
     return "".join(next(rest) if c.isalnum() else c for c in shape)
 
 
-def _email(text: str, key: bytes) -> str:
+def _email(text: str, key: bytes) -> str | None:
+    if sum(map(str.isascii, text)) > LONGEST_ADDRESS:
+        return None
     name, _, rest = text.rpartition(".")
     return f"{recode(name, key, 'email')}.{rest}"
 
@@ -145,9 +151,13 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
+    named = " " in text
+    if named:
+        number, month, year = text.split()
+        text = f"{int(number):02d}.{MONTHS.index(month) + 1:02d}.{year}"
     year_first = text[4] == "-"
     a, b, c = map(int, re.split(r"\D", text))
-    month_first = not year_first and text[2] == "/"
+    month_first = not year_first and text[2] == "/" and a <= 12
     try:
         day = date(a, b, c) if year_first else date(c, a, b) if month_first else date(c, b, a)
     except ValueError:
@@ -155,6 +165,8 @@ def _date(text: str, key: bytes) -> str | None:
     if not 0 <= day.toordinal() - FIRST_DAY < DAYS:
         return None
     new = date.fromordinal(FIRST_DAY + pseudonym(day.toordinal() - FIRST_DAY, DAYS, key, "date"))
+    if named:
+        return f"{new.day} {MONTHS[new.month - 1]} {new.year}"
     return new.strftime("%Y-%m-%d" if year_first else "%m/%d/%Y" if month_first else f"%d{text[2]}%m{text[2]}%Y")
 
 
