@@ -27,6 +27,7 @@ RANK, EXTRA = 256, 16  # latent dimensions, and additional random ones for accur
 ITEMS = RANK  # passages per model, so that each keeps its full vector; more passages make more models
 COSINE = 0.3
 VERBATIM, REWORDED, ANSWER = 0.8, 0.5, 0.7  # shares of a passage's words, and of its rarest third
+SHORT = 5  # passages of fewer words are too common to be told apart inside other text
 PUNCTUATION = b".,;:!?\"'()[]"
 
 
@@ -151,17 +152,36 @@ def _basis(benchmark: DataFrame):
     return products
 
 
-def passage_indexes(docs: DataFrame, benchmark: DataFrame) -> list[PassageIndex]:
-    """Models of all benchmark passages, at most ``ITEMS`` in each; passages without words are left out."""
-    items = [(r["item_id"], t) for r in benchmark.where("item_id IS NOT NULL").select("item_id", "text").toLocalIterator()
+class ShortPassages:
+    """Passages of fewer than ``SHORT`` words; only a document that says nothing else holds one."""
+
+    def __init__(self, items: list[tuple[int | None, bytes]]):
+        self.items: dict[tuple[bytes, ...], list[int | None]] = {}
+        for item, text in items:
+            self.items.setdefault(tuple(terms(text)), []).append(item)
+
+    def search(self, words: list[bytes]) -> list[tuple[int | None, float, float]]:
+        return [(i, 1.0, 1.0) for i in self.items.get(tuple(words), ())] if len(words) < SHORT else []
+
+
+def passage_indexes(docs: DataFrame, benchmark: DataFrame) -> list[PassageIndex | ShortPassages]:
+    """Models of all benchmark passages, at most ``ITEMS`` in each.
+
+    Passages without words are left out; those without an id are searched
+    like all others and reported with a null id.
+    """
+    items = [(r["item_id"], t) for r in benchmark.select("item_id", "text").toLocalIterator()
              if terms(t := (r["text"] or "").encode())]
+    short = [i for i in items if len(terms(i[1])) < SHORT]
+    items = [i for i in items if len(terms(i[1])) >= SHORT]
     if not items:
-        return []
+        return [ShortPassages(short)]
     holders, documents = _holders(docs, set().union(*(terms(t) for _, t in items)))
-    return [PassageIndex(list(part), holders, documents, _basis(benchmark)) for part in batched(items, ITEMS)]
+    return [ShortPassages(short),
+            *(PassageIndex(list(part), holders, documents, _basis(benchmark)) for part in batched(items, ITEMS))]
 
 
-def leaks(text: str | Column, indexes: list[PassageIndex]) -> Column:
+def leaks(text: str | Column, indexes: list[PassageIndex | ShortPassages]) -> Column:
     """Array of the benchmark passages in a text; empty for a null text."""
     names = ("item_id", "cosine", "share_in_order")
     kind = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), *(T.StructField(n, T.DoubleType()) for n in names[1:])]))
