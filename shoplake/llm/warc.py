@@ -89,7 +89,7 @@ def _describe(value: bytes) -> tuple:
         return (None, False, None, None, None, None, None)
     length = int(length)
     http, _, payload = body[:length].partition(b"\r\n\r\n")
-    number = {k: re.search(rb"\d+(?=>)", fields.get(k, b"")) for k in (b"warc-record-id", b"warc-refers-to")}
+    number = {k: re.search(rb"-?\d+(?=>)", fields.get(k, b"")) for k in (b"warc-record-id", b"warc-refers-to")}
     page, refers = (int(m[0]) if m else None for m in number.values())
     kind, digest = fields.get(b"warc-type", b"").decode("latin-1"), fields.get(b"warc-payload-digest", b"").decode("latin-1")
     if kind == "revisit":
