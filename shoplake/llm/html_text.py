@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -22,59 +23,77 @@ from .common import read
 
 # Comments, declarations, elements whose content is no text, and tags; the rest is text.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+(?:>|\Z)
-  | <(?P<skip>script|style|template|noscript|textarea|select|button|svg|iframe|object|title)\b[^>]*+>.*?(?:</(?P=skip)\s*>|\Z)
-  | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'">])*+)>""", re.I | re.S | re.X)
+  | <(?P<skip>script|style|template|noscript|textarea|select|button|svg|iframe|object|title)\b(?:"[^"]*+"|[^"<>])*+>.*?(?:</(?P=skip)\s*>|\Z)
+  | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'"<>])*+)>""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 CONTAINERS = frozenset("html body main article section div td th table tbody tr aside nav header footer form fieldset "
                        "ul ol dl figure details center".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address hr summary".split())
 VOID = frozenset("hr br img input meta link col area base embed source track wbr".split())
-CLUTTER_TAGS = frozenset("nav aside footer form menu dialog head".split())
+CLUTTER_TAGS = frozenset("nav aside footer menu dialog head".split())
+LONGEST_PATH = 2000  # characters; a path beyond that is named by its digest
 HOLDS_BLOCKS = CONTAINERS | CLUTTER_TAGS | {"li", "dd", "blockquote"}
 CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|notices?|alert|popup|modal|overlay|"
     r"newsletter|subscri\w+|signup|login|nav\w*|menu\w*|breadcrumbs?|pag(?:er|ination)|side-?bar\w*|rail|widgets?|footer|"
     r"masthead|site-header|page-header|header|topbar|toolbar|share\w*|sharing|social\w*|related\w*|recommend\w*|"
     r"comments?\w*|comment-?list|repl(?:y|ies)|responses?|disqus\w*|discussion|search\w*|skip-?link|print-only)(?=$|[\s_-])", re.I)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comment|repl(?:y|ies)|responses?|disqus|discussion)", re.I)
+OWN_HEADER = re.compile(r"(?:^|(?<=\s))(?:post|entry|article|story|content)[_-]+header(?=$|\s)", re.I)  # holds a text's heading
+
 
 @lru_cache(4096)
-def described(tag: str, rest: str) -> tuple[str, bool, bool]:
-    """Generalised label of an element, whether its name marks clutter, and whether it is hidden."""
+def described(tag: str, rest: str) -> tuple[str, int, bool]:
+    """Generalised label of an element, whether its name marks clutter (2: readers' comments), and whether it is hidden."""
     names = " ".join("".join(n) for n in NAMES.findall(rest))
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).lower().split()))])
-    return label, tag not in ("html", "body", "main") and bool(CLUTTER_NAMES.search(names)), bool(HIDDEN.search(rest))
+    named = tag not in ("html", "body", "main") and bool(CLUTTER_NAMES.search(OWN_HEADER.sub("", names)))
+    return label, (2 if COMMENTS.search(names) else 1) if named else 0, bool(HIDDEN.search(rest))
 
 
-Block = tuple[tuple[int, ...], str, int]  # containers around it from outside in, text, characters inside links
+Block = tuple[int, str, int]  # innermost container, text, characters inside links
 
 
 class Page:
-    """A page as its blocks of text, each with the containers around it."""
+    """A page as its blocks of text, each with the containers around it.
+
+    An element whose name or tag marks clutter is left out unless the page's
+    prose and main heading are inside it: some sites wrap whole articles in a
+    form, or give them names such as ``search-article``.  Readers' comments,
+    menus and the like never count.
+    """
 
     def __init__(self, html: str):
         self.paths: list[str] = [""]  # generalised path of each container
         self.tags: list[str] = [""]
+        self.parents: list[int] = [-1]
         self.blocks: list[Block] = []
-        self.heading: tuple[int, ...] | None = None
+        self.heading: int | None = None  # container of the main heading
         self._read(html)
 
     def _read(self, html: str) -> None:
-        stack: list[tuple[str, int, bool]] = [("", 0, False)]  # open block, its container, whether it is clutter
+        # Open block, its container, whether it is clutter, and the doubtful element around it.
+        stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+        opened: Counter[str] = Counter()
+        doubtful = [-1]  # for each such element, the next one around it
+        found: list[tuple[Block, int, bool]] = []
         parts: list[str] = []
         linked = in_link = end = 0
 
         def close_block() -> None:
             nonlocal linked
             text = " ".join(unescape("".join(parts)).split())
-            if text and not stack[-1][2]:
-                around = tuple(dict.fromkeys(c for _, c, _ in stack))
-                self.blocks.append((around, text, linked))
-                if stack[-1][0] == "h1" and self.heading is None:
-                    self.heading = around
+            tag, container, clutter, doubt = stack[-1]
+            if text and not clutter:
+                found.append(((container, text, linked), doubt, tag == "h1"))
             parts.clear()
             linked = 0
 
+        def leave(depth: int) -> None:
+            opened.subtract(t for t, *_ in stack[depth:])
+            del stack[depth:]
+
         for match in MARKUP.finditer(html):
             if match.start() > end:
                 parts.append(html[end:match.start()])
@@ -89,54 +108,92 @@ class Page:
                 continue
             close_block()
             if match["close"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0) if opened[tag] else 0
                 if depth and not any(t in CONTAINERS for t, *_ in stack[depth + 1:] if tag not in CONTAINERS):
-                    del stack[depth:]
+                    leave(depth)
                 continue
             while len(stack) > 1 and stack[-1][0] not in HOLDS_BLOCKS:
-                stack.pop()  # a new block ends an open paragraph or heading
+                leave(len(stack) - 1)  # a new block ends an open paragraph or heading
             if tag in VOID:
                 continue
             if tag == "li" and stack[-1][0] == "li":
-                stack.pop()
-            _, parent, clutter = stack[-1]
+                leave(len(stack) - 1)
+            _, parent, clutter, doubt = stack[-1]
             label, named, hidden = described(tag, match["rest"])
             if tag == "header":  # that of an article holds its heading, that of a page its menu
-                named = not any(t in ("article", "main") for t, *_ in stack)
-            clutter = clutter or tag in CLUTTER_TAGS or named or hidden
+                named = int(not (opened["article"] or opened["main"]))
+            clutter = clutter or tag in CLUTTER_TAGS or named == 2 or hidden
+            if named == 1 or tag == "form":
+                doubtful.append(doubt)
+                doubt = len(doubtful) - 1
             if tag in CONTAINERS:
-                self.paths.append(f"{self.paths[parent]}>{label}")
+                path = f"{self.paths[parent]}>{label}"
+                self.paths.append(path if len(path) <= LONGEST_PATH else blake2b(path.encode(), digest_size=16).hexdigest())
                 self.tags.append(tag)
+                self.parents.append(parent)
                 parent = len(self.paths) - 1
-            stack.append((tag, parent, clutter))
+            stack.append((tag, parent, clutter, doubt))
+            opened[tag] += 1
         parts.append(html[end:])
         close_block()
+        self._keep(found, doubtful)
+
+    def _keep(self, found: list[tuple[Block, int, bool]], doubtful: list[int]) -> None:
+        """Keep the blocks outside doubtful elements, and inside those that hold the page's prose."""
+        prose, headed = [0] * len(doubtful), [False] * len(doubtful)
+        for (_, text, linked), doubt, heading in found:
+            prose[doubt] += max(0, len(text) - 2 * linked)
+            headed[doubt] |= heading
+        for i in range(len(doubtful) - 1, 0, -1):
+            prose[doubtful[i]] += prose[i]
+            headed[doubtful[i]] |= headed[i]
+        kept = [True]
+        for i in range(1, len(doubtful)):
+            share = 0.5 if headed[i] else 1.0 if headed[0] else 0.9
+            kept.append(kept[doubtful[i]] and prose[i] > share * prose[0])
+        for block, doubt, heading in found:
+            if kept[doubt]:
+                self.blocks.append(block)
+                if heading and self.heading is None:
+                    self.heading = block[0]
+
+    def around(self, container: int) -> list[int]:
+        """The containers around one, itself included, from outside in."""
+        chain = []
+        while container >= 0:
+            chain.append(container)
+            container = self.parents[container]
+        return chain[::-1]
 
     def best(self) -> str:
         """Path of the container that holds the prose."""
         scores: Counter[int] = Counter()
-        for around, text, linked in self.blocks:
+        for container, text, linked in self.blocks:
             prose = max(0, len(text) - 2 * linked)
-            for share, container in zip((1.0, 0.6, 0.3), reversed(around)):
-                scores[container] += share * prose
+            for share in (1.0, 0.6, 0.3):
+                if container >= 0:
+                    scores[container] += share * prose
+                    container = self.parents[container]
         if not scores:
             return ""
         top = max(scores, key=lambda c: (scores[c], -c))
-        around = next(a for a, *_ in self.blocks if top in a)
-        around = around[:around.index(top) + 1]
+        around = self.around(top)
         for tag in ("article", "main"):
             if named := [c for c in around if self.tags[c] == tag]:
                 return self.paths[named[0]]
-        if self.heading and top not in self.heading:  # a heading just outside belongs to the text
-            shared = [c for c in around if c in self.heading]
-            if shared and self.tags[shared[-1]] not in ("", "html", "body"):
+        if self.heading is not None:  # a heading just outside belongs to the text
+            heading = set(self.around(self.heading))
+            shared = [c for c in around if c in heading]
+            if top not in heading and self.tags[shared[-1]] not in ("", "html", "body"):
                 top = shared[-1]
         return self.paths[top]
 
     def text(self, path: str) -> str | None:
         """Text of all containers with this path, or None if the page has none."""
-        chosen = {i for i, p in enumerate(self.paths) if p == path}
-        return "\n\n".join(t for around, t, _ in self.blocks if not chosen.isdisjoint(around)) if chosen else None
+        inside = []
+        for own, parent in zip(self.paths, self.parents):
+            inside.append(own == path or parent >= 0 and inside[parent])
+        return "\n\n".join(t for container, t, _ in self.blocks if inside[container]) if any(inside) else None
 
 
 @F.arrow_udf(T.StringType())
