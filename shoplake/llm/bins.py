@@ -12,6 +12,7 @@ longer save a sequence.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -30,6 +31,10 @@ from .common import raw, read
 LENGTH = 4096
 END = 1  # closes every document
 GROUP_CHARS = 48_000_000  # text of an average group, some three thousand sequences
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level models know each byte as a letter: printable ones as themselves, the others from 256 on.
+PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+BYTE_LETTERS = [chr(b if b in PRINTABLE else 256 + sum(o not in PRINTABLE for o in range(b))) for b in range(256)]
 MARKS = frozenset((b",", b".", b";", b":", b"!", b"?"))
 CACHED_WORDS, CACHED_LENGTH = 300_000, 64
 PIECE = "group int, doc_id bigint, piece int, ids binary"
@@ -57,13 +62,14 @@ class WordTokens(dict):
         if ids is None:
             if word[-1:] in MARKS and word[-2:-1].isalnum():
                 ids = self[word[:-1]] + self[word[-1:]]
-            elif not word.isalpha():
-                ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-            elif not word.islower():
+            elif word.isalpha() and not word.islower():
                 ids = self[word.lower()]
+            elif PLAIN.fullmatch(text := word.decode()):
+                # A word of such letters is only put in lower case and never cut, so the model alone will do.
+                spelled = "".join(map(BYTE_LETTERS.__getitem__, text.lower().encode()))
+                ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
             else:
-                # A word of plain letters needs no normalising and is never cut, so the model alone will do.
-                ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+                ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
