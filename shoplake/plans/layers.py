@@ -16,6 +16,7 @@ what all others have read and appended.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -39,6 +40,8 @@ from ..sources.catalog import create_namespace, register_external, register_view
 from ..sources.record import CHANGES, Record, commit, read_record, scan_folders, write_folder
 from ..sources.tables import latest_version, subfolders, table_append, table_exists, table_scan
 
+log = logging.getLogger(__name__)
+
 GOLD_TABLE = "analytics.user_event_summary"
 
 Result = TypeVar("Result")
@@ -125,9 +128,10 @@ def _change_silver(spark: SparkSession, layers: Layers, **change) -> Record | No
 def append_run(rows: DataFrame, layers: Layers, known: Column | None = None, sources: Iterable[str] = ()) -> None:
     """Append a run's rows to silver, all at once, one folder per UTC event date.
 
-    With ``known`` only rows whose event key no silver row that meets it has.  If another
-    run appends meanwhile, the rows just written are checked against the
-    other's before they count, so two runs side by side cannot both add a key.
+    With ``known``, a condition on silver rows, rows are left out whose event
+    key one of the rows that meet it has.  If another run appends meanwhile,
+    the rows just written are checked against the other's before they count,
+    so two runs side by side cannot both add a key.
     """
     spark, checked = rows.sparkSession, set()
     rows = with_event_date(rows)
@@ -365,7 +369,7 @@ def with_retries(step: Callable[[bool], Result], retries: int) -> Result:
         try:
             return step(attempt > 0)
         except Exception:
-            continue
+            log.warning("attempt %d failed, trying again", attempt + 1, exc_info=True)
     return step(retries > 0)
 
 
