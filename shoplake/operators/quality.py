@@ -6,11 +6,11 @@ data; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_event_type_udf
-from ..functions.time import parse_event_time, seconds_between, time_shape, utc_date
+from ..functions.time import parse_event_time, seconds_between, time_shape, trim_space, utc_date
 from ..schema import CONTRACT_FIELDS, EVENT_KEY, SILVER_COLUMNS
 from ..session import durable
 from ..sources.bronze import read_bronze
@@ -75,6 +75,14 @@ def bronze_quality_report(objects: DataFrame) -> DataFrame:
         (F.col("n_kept") - F.col("n_first")).alias("n_repeat"))
 
 
+def _fault() -> Column:
+    """Why cleaning would drop a raw row, first match wins; NULL for a sound one."""
+    return (F.when(F.col("position").isNull(), "empty")
+            .when(~F.col("readable"), "unreadable")
+            .when(F.col("user_id").isNull(), "no_user")
+            .when(F.col("event_timestamp").isNull(), "bad_time"))
+
+
 def quarantine_rows(objects: DataFrame) -> DataFrame:
     """Raw rows cleaning would drop, with the reason; objects with no rows as 'empty'.
 
@@ -84,11 +92,25 @@ def quarantine_rows(objects: DataFrame) -> DataFrame:
     """
     rows = (read_bronze(objects, keep=("object_name", "content"), with_readable=True, keep_empty=True)
             .withColumn("event_timestamp", parse_event_time(F.col("timestamp"))))
-    reason = (F.when(F.col("position").isNull(), "empty")
-              .when(~F.col("readable"), "unreadable")
-              .when(F.col("user_id").isNull(), "no_user")
-              .when(F.col("event_timestamp").isNull(), "bad_time"))
-    return rows.select("object_name", "content", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.select("object_name", "content", _fault().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def repaired_rows(objects: DataFrame) -> DataFrame:
+    """Quarantined rows with their reason, and their event key with known faults put right.
+
+    A missing user is taken from the key ``userId``, which some clients send.
+    A time that does not parse may be ten digits, seconds since 1970, or a UTC
+    date and time as ``MM/dd/yyyy HH:mm:ss``.  What has no cure stays NULL.
+    """
+    rows = (read_bronze(objects, keep=("object_name", "content"), with_readable=True, keep_empty=True,
+                        fields=(*CONTRACT_FIELDS, "userId")).transform(with_event_time))
+    text = trim_space(F.col("timestamp"))
+    month_first = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
+    cured = (F.when(text.rlike(r"^\d{10}$"), F.timestamp_seconds(text.try_cast("long")))
+             .when(text.rlike(month_first), parse_event_time(F.regexp_replace(text, month_first, "$3-$1-$2 $4"))))
+    return rows.withColumn("reason", _fault()).where(F.col("reason").isNotNull()).select(
+        "object_name", "content", "reason", F.coalesce("user_id", "userId").alias("user_id"), "event_type", "item_id",
+        F.coalesce("event_timestamp", cured).alias("event_timestamp"))
 
 
 def silver_repeat_keys(silver: DataFrame) -> DataFrame:

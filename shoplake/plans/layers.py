@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
 from typing import TypeVar
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from ..schema import DAILY_SUMMARY_SCHEMA, DATED_SILVER_SCHEMA, EVENT_KEY, SILVE
 from ..session import checkpoint_root, configure, durable
 from ..sources.bronze import read_bronze
 from ..sources.catalog import create_namespace, register_external, register_view, sql_select
+from ..sources.raw import current_objects, file_name, object_files, read_objects
 from ..sources.record import CHANGES, Record, commit, read_record, scan_folders, write_folder
 from ..sources.tables import latest_version, subfolders, table_append, table_exists, table_scan
 
@@ -159,15 +159,20 @@ def replace_silver(rows: DataFrame, layers: Layers, name: str | None = None) ->
 
 
 def rewrite_silver(spark: SparkSession, layers: Layers, change: Callable[[DataFrame], DataFrame],
-                   name: str | None = None) -> None:
+                   name: str | None = None, files: Iterable[str] | None = None) -> None:
     """Replace silver's rows by what ``change`` makes of them; rows appended meanwhile stay as they are.
 
+    With ``files`` only the folders that hold one of these are written again.
     Fails without a trace if another rewrite finished first.
     """
-    record = read_record(spark, layers.silver)
-    rows = change(silver_rows(spark, layers, record.folders))
+    folders = read_record(spark, layers.silver).folders
+    if files is not None:
+        # A folder without a name is the location itself, which holds every file outside of the named ones.
+        named = {f: next((d for d in folders if d and f"/{d}/" in f), "") for f in files}
+        folders = [d for d in folders if d in set(named.values())]
+    rows = change(silver_rows(spark, layers, folders))
     _change_silver(spark, layers, added=write_folder(with_event_date(rows), layers.silver, layers.fmt, ("event_date",)),
-                   replaced=record.folders, name=name)
+                   replaced=folders, name=name)
 
 
 # -- collection ---------------------------------------------------------------
@@ -288,17 +293,12 @@ def bronze_to_silver(spark: SparkSession, layers: Layers, only_new: bool = False
     configure(spark)
     layers.require("raw", "silver")
     at = at or run_stamp()
-    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
+    objects = objects if objects is not None else current_objects(spark, layers.raw, layers.fmt)
     of_this_run = F.col("processing_timestamp") == F.lit(at)
     append_run(clean_raw(objects, at), layers, F.lit(True) if only_new else of_this_run if resume else None)
     return current_silver(spark, layers).where(of_this_run).select(*SILVER_COLUMNS)
 
 
-def file_name(uri: str) -> str:
-    """A file's path without scheme and host, however Spark spells its address."""
-    return unquote(urlparse(uri).path)
-
-
 def clean_arrived(spark: SparkSession, layers: Layers, at: datetime | None = None) -> DataFrame:
     """Clean the raw files that no run has read yet and append the events that silver lacks.
 
@@ -309,12 +309,10 @@ def clean_arrived(spark: SparkSession, layers: Layers, at: datetime | None = Non
     configure(spark)
     layers.require("raw", "silver")
     at = at or run_stamp()
-    if table_exists(spark, layers.raw):
-        raw, read = table_scan(spark, layers.raw, layers.fmt), read_record(spark, layers.silver).sources
-        if files := [f for f in raw.inputFiles() if file_name(f) not in read]:
-            objects = (spark.read.schema(raw.schema).option("basePath", layers.raw)
-                       .load([unquote(f) for f in files], format=layers.fmt))
-            append_run(clean_raw(objects, at), layers, F.lit(True), map(file_name, files))
+    read = read_record(spark, layers.silver).sources
+    if files := [f for f in object_files(spark, layers.raw, layers.fmt) if file_name(f) not in read]:
+        append_run(clean_raw(read_objects(spark, layers.raw, files, layers.fmt), at), layers, F.lit(True),
+                   map(file_name, files))
     return current_silver(spark, layers).where(F.col("processing_timestamp") == F.lit(at)).select(*SILVER_COLUMNS)
 
 
@@ -358,7 +356,7 @@ def rebuild_from_bronze(spark: SparkSession, layers: Layers, objects: DataFrame
                         at: datetime | None = None) -> DataFrame:
     """Replace silver by all raw objects cleaned, then gold by counts over it."""
     configure(spark)
-    objects = objects if objects is not None else table_scan(spark, layers.raw, layers.fmt)
+    objects = objects if objects is not None else current_objects(spark, layers.raw, layers.fmt)
     replace_silver(clean_raw(objects, at or run_stamp()), layers)
     return table_scan(spark, silver_to_gold(spark, layers), layers.fmt)
 
@@ -424,7 +422,7 @@ def recover_lost_requests(spark: SparkSession, requests: DataFrame, layers: Laye
     stopped run included when called with its stamp ``at``.
     """
     layers.require()
-    lost = requests_landed_reconcile(requests, table_scan(spark, layers.raw, layers.fmt)).where("problem = 'not_landed'")
+    lost = requests_landed_reconcile(requests, current_objects(spark, layers.raw, layers.fmt)).where("problem = 'not_landed'")
     # Fixed before landing, which adds to the store that the search reads.
     land_requests(durable(requests.join(lost.select(F.col("id").alias("request_id")), "request_id", "left_semi")),
                   layers.raw, layers.fmt)

@@ -48,5 +48,12 @@ BRONZE_OBJECT_SCHEMA = T.StructType([
     T.StructField("content", T.StringType(), True),
 ])
 
+# Raw objects as stored: the request that landed each one, and its UTC write date.
+STORED_OBJECT_SCHEMA = T.StructType([
+    *BRONZE_OBJECT_SCHEMA,
+    T.StructField("request_id", T.StringType(), True),
+    T.StructField("written_date", T.DateType(), True),
+])
+
 # Event types the funnel and activity jobs recognise; matched exactly.
 VIEW, CART, PURCHASE = "view_item", "add_to_cart", "purchase"

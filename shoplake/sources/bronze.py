@@ -9,8 +9,12 @@ declared four-string schema, never inferring one.  ``read_bronze_files`` and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.documents import is_blank, json_document, value_text, variant_kind
 from ..schema import BRONZE_EVENT_SCHEMA, CONTRACT_FIELDS
@@ -40,7 +44,8 @@ def _events_from(content: Column, doc: Column) -> Column:
 
 
 def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
-                with_position: bool = False, with_readable: bool = False, keep_empty: bool = False) -> DataFrame:
+                with_position: bool = False, with_readable: bool = False, keep_empty: bool = False,
+                fields: tuple[str, ...] = CONTRACT_FIELDS) -> DataFrame:
     """One row per event in the raw objects, fields as nullable strings.
 
     String values are decoded; numbers, booleans, objects and arrays become
@@ -49,7 +54,7 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
     to carry along; ``with_position`` adds the event's index in its object and
     ``with_readable`` whether the object's text was valid JSON.  With
     ``keep_empty`` an object that yields no event keeps one row whose
-    ``position`` is NULL.
+    ``position`` is NULL.  ``fields`` names the keys to read.
 
     Each object's text is parsed once, in its own projection; the events are
     then exploded and each field's value read once.
@@ -62,11 +67,44 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
         *([F.col("_doc").isNotNull().alias("readable")] if with_readable else []))
     values = exploded.select(
         *keep, "position", *(["readable"] if with_readable else []), F.col("_event.text").alias("_text"),
-        *[F.try_variant_get(F.col("_event.doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in CONTRACT_FIELDS])
+        *[F.try_variant_get(F.col("_event.doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in fields])
     extra = ["position"] if with_position or keep_empty else []
     extra += ["readable"] if with_readable else []
-    written = F.from_json("_text", BRONZE_EVENT_SCHEMA)
-    return values.select(*keep, *extra, *[value_text(F.col(f"_v_{f}"), written[f]).alias(f) for f in CONTRACT_FIELDS])
+    written = F.from_json("_text", T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    return values.select(*keep, *extra, *[value_text(F.col(f"_v_{f}"), written[f]).alias(f) for f in fields])
+
+
+def _user_of(event: Column) -> Column:
+    return value_text(F.try_variant_get(event["doc"], "$.user_id", "variant"),
+                      F.from_json(event["text"], BRONZE_EVENT_SCHEMA)["user_id"])
+
+
+def _named_in(text: Column, users: list[str]) -> Column:
+    """Whether a text holds one of the ids between double quotes."""
+    return reduce(or_, [F.contains(text, F.lit(f'"{u}"')) for u in users], F.lit(False))
+
+
+def users_named(content: Column, users: list[str]) -> Column:
+    """Those of ``users`` that an object's text concerns: as the user of an event, or anywhere between double quotes.
+
+    Only texts that could hold such a user in another spelling are parsed:
+    with an escaped character, or with a ``user_id`` that is no string.
+    """
+    respelled = F.contains(content, F.lit("\\")) | content.rlike(r'"user_id"\s*:\s*[^"\s]')
+    of_events = F.when(respelled, F.transform(_events_from(content, json_document(content)), _user_of))
+    return F.array_compact(F.array(*[
+        F.when(F.contains(content, F.lit(f'"{u}"')) | F.coalesce(F.exists(of_events, lambda e: e.eqNullSafe(F.lit(u))), F.lit(False)),
+               F.lit(u)) for u in users]).cast("array<string>"))
+
+
+def events_without(content: Column, users: list[str]) -> Column:
+    """An object's text with only the events that name none of ``users``; NULL if none is left."""
+    def others(event: Column) -> Column:
+        return (event["text"].isNotNull() & ~_named_in(event["text"], users)
+                & ~F.coalesce(_user_of(event).isin(users), F.lit(False)))
+
+    rest = F.transform(F.filter(_events_from(content, json_document(content)), others), lambda e: e["text"])
+    return F.when(F.size(rest) > 0, F.concat(F.lit("["), F.array_join(rest, ","), F.lit("]")))
 
 
 def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
