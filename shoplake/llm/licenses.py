@@ -5,7 +5,8 @@ sentence that speaks of rights.  It is trained from the notices below, spoiled
 in random ways, against ordinary sentences of the corpus.  The probability
 under which a prediction counts as an unknown licence is set on notices held
 out from training.  A prediction stands only if the sentence also holds most
-of the words of one of the family's notices, in order.
+of the words of one of the family's notices, in order, or one of its short names,
+as in headings and SPDX tags.
 """
 
 from __future__ import annotations
@@ -46,9 +47,41 @@ NOTICES = {
                  "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0": ["Dedicated to the public domain under CC0 1.0.", "Released under the CC0 1.0 Universal public domain dedication."],
 }
+# Titles of the licence texts, and identifiers as in "SPDX-License-Identifier: MIT" or "under GPLv3".
+TITLES = {
+    "MIT": ["MIT License"], "Apache-2.0": ["Apache License Version 2.0"],
+    "GPL-3.0": ["GNU General Public License Version 3"], "GPL-2.0": ["GNU General Public License Version 2"],
+    "LGPL": ["GNU Lesser General Public License Version 2.1", "GNU Lesser General Public License Version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3"], "BSD": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"], "CC-BY": ["Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International"], "CC0": ["CC0 1.0 Universal"],
+}
+IDENTIFIERS = {
+    "MIT": ["MIT"], "Apache-2.0": ["Apache-2.0", "Apache 2.0"],
+    "GPL-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "GPLv3", "GPL v3"],
+    "GPL-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPLv2", "GPL v2"],
+    "LGPL": ["LGPL", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPLv3"],
+    "AGPL-3.0": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "AGPLv3"],
+    "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause"], "MPL-2.0": ["MPL-2.0", "MPL 2.0"],
+    "CC-BY": ["CC-BY", "CC-BY-4.0", "CC BY 4.0"], "CC-BY-SA": ["CC-BY-SA", "CC-BY-SA-4.0", "CC BY-SA"],
+    "CC-BY-NC": ["CC-BY-NC", "CC-BY-NC-4.0", "CC BY-NC"], "CC0": ["CC0", "CC0-1.0"],
+}
+BEFORE_NAMES = ("SPDX-License-Identifier:", "License:", "Licence:", "licensed under", "licensed under the", "available under",
+                "under the")
+
+
+def short_notices(family: str) -> list[str]:
+    """Titles, and identifiers behind the words that make them a notice."""
+    return TITLES[family] + [f"{words} {name}" for name in IDENTIFIERS[family] for words in BEFORE_NAMES]
+
+
 FAMILIES = (*NOTICES, "none")
-RIGHTS = re.compile(r"licen[cs]|copyright|©|permission is|redistribut|public domain|creative commons|\bCC[ -]?(?:BY|0)\b",
+RIGHTS = re.compile(r"licen[cs]|copyright|©|permission is|redistribut|public domain|creative commons|\bCC[ -]?(?:BY|0)\b|\b[AL]?GPL",
                     re.IGNORECASE)
+# Wording by which a notice of an unknown licence differs from prose that only mentions one.
+GRANT = re.compile(r"(?:licen[cs]ed|released|distributed|available|published) under|terms of|permission is|licen[cs]e(?:-identifier)?:"
+                   r"|redistribut|public licen[cs]e|dedicated to", re.IGNORECASE)
 PARAGRAPHS = re.compile(r"\n\s*\n")
 LINES = re.compile(r"\n|[.!?](?=\s)")
 # A full stop, unless a number follows as in "v. 2.0", or a line that begins a notice of its own.
@@ -75,9 +108,18 @@ class LicenceModel:
                     words = [w for w in notice.split() if random.random() > 0.05]
                     rows.append((" ".join([*random.choices(fillers, k=random.randrange(4)), *words,
                                            *random.choices(fillers, k=random.randrange(4))]), family))
+            for notice in short_notices(family):
+                for _ in range(SPOILED // 8):
+                    rows.append((" ".join([*random.choices(fillers, k=random.randrange(3)), notice,
+                                           *random.choices(fillers, k=random.randrange(3))]), family))
+        # Single words of notices do not make one.
+        loose = sorted({w for notices in (*TITLES.values(), BEFORE_NAMES) for n in notices for w in n.split()})
+        for _ in range(10 * SPOILED):
+            words = [w for _ in range(3) for w in (random.choice(loose), *random.choices(fillers, k=3))]
+            rows.append((" ".join(words), "none"))
         random.shuffle(rows)
         held, kept = rows[::5], [r for i, r in enumerate(rows) if i % 5]
-        notice_grams = set().union(*(grams(n) for notices in NOTICES.values() for n in notices))
+        notice_grams = set().union(*(grams(n) for f in NOTICES for n in NOTICES[f] + short_notices(f)))
         self.places = {g: i for i, g in enumerate(sorted(notice_grams))}
         self.weights = np.zeros((len(self.places) + 1, len(FAMILIES)))
         x, y = self._matrix([t for t, _ in kept]), np.eye(len(FAMILIES))[[FAMILIES.index(f) for _, f in kept]]
@@ -105,14 +147,15 @@ class LicenceModel:
         sure = self._softmax(self._matrix([text]) @ self.weights)[0]
         family, probability = FAMILIES[sure.argmax()], float(sure.max())
         if family != "none" and (probability < self.threshold or not confirmed(text, family)):
-            family = "unknown"
+            family = "unknown" if GRANT.search(text) else "none"
         return family, probability
 
 
 def confirmed(text: str, family: str, share: float = 0.7) -> bool:
-    """Whether the text holds most n-grams of one of the family's notices."""
+    """Whether the text holds most n-grams of one of the family's notices or titles, or all of a short notice."""
     held = grams(text)
-    return any(len(held & wanted) >= share * len(wanted) for wanted in map(grams, NOTICES[family]))
+    return (any(len(held & wanted) >= share * len(wanted) for wanted in map(grams, NOTICES[family] + TITLES[family]))
+            or any(wanted <= held for wanted in map(grams, short_notices(family))))
 
 
 def pieces(text: str, begin: int, end: int, ends: re.Pattern) -> list[tuple[int, int]]:

@@ -189,6 +189,21 @@ def test_licences_are_named_and_prose_is_not(spark, docs):
     assert found[304] in ("", "unknown") and not any(f for i, f in found.items() if (i or 0) < 300)
 
 
+def test_titles_and_identifiers_of_licences_are_named_and_loose_words_are_not():
+    model = licenses.LicenceModel([prose(20, i) for i in range(200)])
+    notices = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "License: MIT": "MIT",
+        "MIT License\n\nCopyright (c) 2020 Ann": "MIT", "The code is licensed under GPLv3.": "GPL-3.0",
+        "The text is available under CC-BY-SA 3.0.": "CC-BY-SA", "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0",
+        "   Apache License\n  Version 2.0, January 2004": "Apache-2.0", "License: BSD-3-Clause": "BSD"}
+    assert {text: {f for _, _, f, _ in licenses.find_notices(text, model)} for text in notices} == {
+        text: {family} for text, family in notices.items()}
+    for text in ("The MIT professor lost his driving license.", "She studied at MIT. A license to drive is needed.",
+                 "They licensed the song for a film.", "The Apache helicopter is made under license in Japan.",
+                 "Copyright law protects authors in version 2 of the act.", "The general public has no license to enter."):
+        assert licenses.find_notices(text, model) == [], text
+
+
 def test_licence_notices_that_run_over_several_lines_are_named():
     model = licenses.LicenceModel([prose(20, i) for i in range(200)])
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
