@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,13 +63,33 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
+def most_frequent(counts: DataFrame, size: int) -> list[Row]:
+    """The ``size`` most frequent words in order, ties by hash.
+
+    How many words there are of each rough frequency, then of each frequency
+    and then of each range of hashes tells where the list ends, so hardly more
+    than the list itself leaves the tasks, however many they are.
+    """
+    inside, edge, missing = F.lit(False), F.lit(True), size
+    for place in (-F.floor(16 * F.log2("n")), -F.col("n"), F.shiftright("word", 48)):
+        steps = sorted(counts.where(edge).groupBy(place.cast("bigint").alias("place")).count().collect())
+        last = steps[-1]["place"] if steps else 0
+        for value, words in steps:
+            if words >= missing:
+                last = value
+                break
+            missing -= words if value != last else 0
+        inside, edge = inside | (edge & (place < last)), edge & (place == last)
+    return sorted(counts.where(inside | edge).collect(), key=lambda r: (-r["n"], r["word"]))[:size]
+
+
 class Vocabulary:
     """Counts of the most frequent words and the size of every class of endings."""
 
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
         self.tokens, self.words = total[0] or 0, total[1]
-        top = counts.orderBy(F.desc("n"), "word").limit(SENT).collect()
+        top = most_frequent(counts, SENT)
         sizes = np.zeros((ENDINGS, 2))
         for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
             sizes[r["ending"]] = r["n"], r["words"]

@@ -189,6 +189,13 @@ def test_licences_are_named_and_prose_is_not(spark, docs):
     assert found[304] in ("", "unknown") and not any(f for i, f in found.items() if (i or 0) < 300)
 
 
+def test_most_frequent_words_are_those_of_a_full_sort(spark):
+    counts = spark.range(5000).selectExpr("xxhash64(id) AS word", "1 + 20000 DIV (1 + id * id) + id % 3 AS n", "0L AS ending")
+    for size in (1, 7, 150, 2500, 4999, 5000, 9000):
+        assert language_model.most_frequent(counts, size) == counts.orderBy(counts.n.desc(), "word").limit(size).collect()
+    assert language_model.most_frequent(counts.where("n < 0"), 10) == []
+
+
 def test_titles_and_identifiers_of_licences_are_named_and_loose_words_are_not():
     model = licenses.LicenceModel([prose(20, i) for i in range(200)])
     notices = {
