@@ -13,7 +13,7 @@ from ..functions.text import canonical_event_type_udf
 from ..functions.time import parse_event_time, seconds_between, time_shape, trim_space, utc_date
 from ..schema import CONTRACT_FIELDS, EVENT_KEY, SILVER_COLUMNS
 from ..session import durable
-from ..sources.bronze import read_bronze
+from ..sources.bronze import read_bronze, record_fields
 from .clean import require_event_time, require_user, with_event_time
 from .ingest import project_contract
 
@@ -113,6 +113,15 @@ def repaired_rows(objects: DataFrame) -> DataFrame:
         F.coalesce("event_timestamp", cured).alias("event_timestamp"))
 
 
+def schema_drift_report(objects: DataFrame) -> DataFrame:
+    """Fields that producers send, by JSON type: in how many records, and when first and last."""
+    return (record_fields(objects).groupBy("field", "json_type")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.min("written_at").alias("first_written_at"),
+                 F.max("written_at").alias("last_written_at"))
+            .select("field", "json_type", F.col("field").isin(*CONTRACT_FIELDS).alias("declared"), "n_records",
+                    "first_written_at", "last_written_at"))
+
+
 def silver_repeat_keys(silver: DataFrame) -> DataFrame:
     """Event keys silver holds more than once, with first and last processing times."""
     return (silver.groupBy(*_KEY)

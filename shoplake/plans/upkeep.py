@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_date
 from ..operators.clean import replace_raw_column, require_event_time, require_user, run_stamp, stamp_processing_time, with_event_time
 from ..operators.quality import repaired_rows
+from ..operators.summary import changed_counts
 from ..schema import EVENT_KEY, SILVER_COLUMNS, STORED_OBJECT_SCHEMA
 from ..session import configure, durable
 from ..sources.bronze import events_without, read_bronze, users_named
 from ..sources.raw import current_objects, file_name, object_files, read_objects, written_folders
 from ..sources.record import CHANGES, ReplacedMeanwhile, commit, read_record, scan_folders, write_folder
-from ..sources.tables import subfolders
-from .layers import Layers, append_new_events, append_run, current_silver, replace_table, rewrite_silver, silver_to_gold
+from ..sources.tables import latest_version, subfolders, table_scan
+from .layers import (Layers, append_new_events, append_run, current_silver, rebuild_from_bronze, replace_table, rewrite_silver,
+                     silver_to_gold)
 
 
 def _rewrite_objects(spark: SparkSession, layers: Layers, files: Iterable[str],
@@ -109,6 +111,30 @@ def erase_users(spark: SparkSession, layers: Layers, users: Sequence[str]) -> Da
     return asked.join(objects, "user_id", "left").join(events, "user_id", "left").na.fill(0)
 
 
+def rebuild_with_changes(spark: SparkSession, layers: Layers, feed: str, at: datetime | None = None) -> DataFrame:
+    """Rebuild silver and gold from the raw store; what changed in gold since the last entry of the change feed.
+
+    The feed's record names the gold that its readers have.  A run that stops
+    leaves that as it is, so the next one hands on the changes of both, once.
+    """
+    configure(spark)
+    layers.require()
+    known = read_record(spark, feed).sources
+    if not known:
+        if not latest_version(spark, layers.gold):
+            silver_to_gold(spark, layers)
+        known = {latest_version(spark, layers.gold)}
+        commit(spark, feed, sources=known)
+    # Names of gold's versions sort by time.
+    old = table_scan(spark, max(known), layers.fmt)
+    rebuild_from_bronze(spark, layers, at=at)
+    new = latest_version(spark, layers.gold)
+    changes = changed_counts(old, table_scan(spark, new, layers.fmt))
+    folders = write_folder(changes, feed, layers.fmt)
+    commit(spark, feed, folders, sources=[new])
+    return scan_folders(spark, feed, folders, changes.schema, layers.fmt)
+
+
 def replay_quarantine(spark: SparkSession, layers: Layers, quarantine_base: str, at: datetime | None = None) -> DataFrame:
     """Append events to silver that cleaning drops for a fault with a known cure; the appended rows.
 

@@ -16,6 +16,7 @@ from .functions.time import parse_event_time as parse_event_time_col
 from .operators import activity, approx, cooccurrence, funnels, graph, models, quality, sequences
 from .operators.ingest import ingest_report as _ingest_report
 from .operators.ingest import validate_contract as _validate
+from .operators.summary import dashboard_kpis as _dashboard_kpis
 from .operators.summary import distinct_events, summarize_distinct_events
 from .plans import layers as L
 from .schema import SILVER_COLUMNS
@@ -101,6 +102,11 @@ def quarantine_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that producers really send, with their JSON types."""
+    return quality.schema_drift_report(_t(spark, folder, "bronze_objects"))
+
+
 def bronze_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Event keys only in cleaned raw data or only in silver."""
     cleaned = L.clean_raw(_t(spark, folder, "bronze_objects"))
@@ -155,6 +161,15 @@ def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
     return served
 
 
+def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily key figures, registered as analytics.dashboard_kpis and read by name."""
+    figures = _dashboard_kpis(_events(spark, folder))
+    base = work_dir(spark, "dashboard")
+    create_namespace(spark, "analytics", f"{base}/analytics.db")
+    L.replace_table(figures, f"{base}/dashboard_kpis", name="analytics.dashboard_kpis")
+    return spark.table("analytics.dashboard_kpis")
+
+
 def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Silver and gold rebuilt from all raw objects."""
     configure(spark)

@@ -74,6 +74,24 @@ def read_bronze(objects: DataFrame, keep: tuple[str, ...] = ("object_name",),
     return values.select(*keep, *extra, *[value_text(F.col(f"_v_{f}"), written[f]).alias(f) for f in fields])
 
 
+def record_fields(objects: DataFrame) -> DataFrame:
+    """The keys of every JSON object in the raw objects, each with the JSON type of its value.
+
+    A declared field that an object lacks has the type ``absent``.  Keys match
+    exactly, a repeated one has its last value, and keys of nested objects play no part.
+    """
+    records = objects.select("written_at", F.explode(_events_from(F.col("content"), json_document(F.col("content")))).alias("event"))
+    members = F.map_entries(F.try_variant_get("event.doc", "$", "map<string,variant>"))
+    present = F.transform(members, lambda m: F.struct(m["key"].alias("field"), variant_kind(m["value"]).alias("kind")))
+    keys = F.transform(members, lambda m: m["key"])
+    absent = [F.when(~F.array_contains(keys, f), F.struct(F.lit(f).alias("field"), F.lit("ABSENT").alias("kind")))
+              for f in CONTRACT_FIELDS]
+    fields = (records.where(F.col("event.doc").isNotNull())
+              .select("written_at", F.explode(F.concat(present, F.array_compact(F.array(*absent)))).alias("member")))
+    named = F.col("member.kind").isin("STRING", "BOOLEAN", "OBJECT", "ARRAY", "NULL", "ABSENT")
+    return fields.select("written_at", "member.field", F.when(named, F.lower("member.kind")).otherwise("number").alias("json_type"))
+
+
 def _user_of(event: Column) -> Column:
     return value_text(F.try_variant_get(event["doc"], "$.user_id", "variant"),
                       F.from_json(event["text"], BRONZE_EVENT_SCHEMA)["user_id"])

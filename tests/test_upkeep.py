@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 import pytest
 import rawref
 
+from shoplake.operators.quality import schema_drift_report
 from shoplake.plans import layers as L
 from shoplake.plans import upkeep
 from shoplake.schema import EVENT_KEY, SILVER_COLUMNS
@@ -167,3 +168,40 @@ def test_rows_without_a_cure_stay_in_quarantine(spark, lake, tmp_path):
     assert {(r.user_id, r.event_timestamp.replace(tzinfo=timezone.utc)) for r in got.collect()} == {("5", NOON), ("d", NOON)}
     left = L.table_scan(spark, L.latest_version(spark, str(tmp_path / "quarantine")))
     assert {(r.object_name, r.reason) for r in left.collect()} == {("b", "bad_time"), ("c", "no_user"), ("e", "unreadable")}
+
+
+def test_change_feed_hands_on_every_change_once(spark, lake, tmp_path, monkeypatch):
+    # Made-up events; user c is only in the old silver.
+    feed = str(tmp_path / "feed")
+    _land(spark, lake, {"a": '{"user_id":"a","event_type":"x","timestamp":"2026-03-01"}', "b": '{"user_id":"b","timestamp":"2026-03-01"}'})
+    old = [("a", "x", None, NOON, NOON), ("a", "x", "i", NOON, NOON), ("b", None, None, NOON, NOON), ("c", None, None, NOON, NOON)]
+    spark.createDataFrame(old, "user_id string, event_type string, item_id string, event_timestamp timestamp, "
+                          "processing_timestamp timestamp").write.parquet(lake.silver)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upkeep, "changed_counts", lambda old, new: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.rebuild_with_changes(spark, lake, feed)
+    _land(spark, lake, {"d": '{"user_id":"d","event_type":"x","timestamp":"2026-03-01"}'})
+    got = upkeep.rebuild_with_changes(spark, lake, feed)
+    assert set(map(tuple, got.collect())) == {("a", "x", "update", 2, 1), ("c", None, "delete", 1, None), ("d", "x", "insert", None, 1)}
+    assert upkeep.rebuild_with_changes(spark, lake, feed).isEmpty()
+
+
+KINDS = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_fields_that_producers_send(spark, folder, request):
+    folder, expected = request.getfixturevalue(folder), {}
+    for o in rawref.rows(folder, "bronze_objects"):
+        ok, doc = rawref.parse_doc(o["content"])
+        for record in (doc if isinstance(doc, list) else [doc]) if ok else []:
+            if isinstance(record, dict):
+                kinds = dict.fromkeys(rawref.FIELDS, "absent") | {k: KINDS[type(v)] for k, v in record.items()}
+                for member in kinds.items():
+                    expected.setdefault(member, []).append(o["written_at"])
+    got = {(r.field, r.json_type): (r.declared, r.n_records, r.first_written_at, r.last_written_at) for r in
+           schema_drift_report(read_table(spark, folder, "bronze_objects")).collect()}
+    times = {k: [t.replace(tzinfo=None) for t in v if t] for k, v in expected.items()}
+    assert got == {k: (k[0] in rawref.FIELDS, len(v), min(times[k], default=None), max(times[k], default=None))
+                   for k, v in expected.items()}
