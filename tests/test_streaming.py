@@ -134,3 +134,19 @@ def test_stream_goes_on_after_a_first_batch_without_events(spark, sf01, tmp_path
     assert S.incremental_clean(spark, layers, checkpoint).count() == 0
     objects.limit(50).write.mode("append").parquet(landing)
     assert S.incremental_clean(spark, layers, checkpoint).count() > 0
+
+
+def test_batches_are_sized_by_volume_not_by_files(spark, sf01, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    read_table(spark, sf01, "bronze_objects").limit(600).repartition(12).write.parquet(landing)
+
+    def batches(name):
+        rows = []
+        S.run_until_caught_up(S.file_stream(spark, landing, S.RAW_STREAM_SCHEMA), lambda b, i: rows.append(b.count()),
+                              str(tmp_path / name))
+        assert sum(rows) == 600
+        return len([n for n in rows if n])
+
+    assert batches("one") == 1
+    monkeypatch.setattr(S, "BATCH_BYTES", sum(f.stat().st_size for f in (tmp_path / "landing").glob("*.parquet")) // 3)
+    assert 3 <= batches("several") <= 6
