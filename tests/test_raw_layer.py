@@ -157,3 +157,8 @@ def test_landing_needs_a_raw_location(spark, sf01):
     from shoplake.sources.tables import read_table
     with pytest.raises(ValueError):
         land_requests(read_table(spark, sf01, "collect_requests"), "")
+
+
+def test_a_filter_does_not_read_a_field_again(spark, sf01):
+    events = read_bronze(read_table(spark, sf01, "bronze_objects")).where("user_id IS NOT NULL")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("$.user_id") == 1
