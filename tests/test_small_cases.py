@@ -135,6 +135,17 @@ def test_read_bronze_odd_objects(spark):
         ("o9", None, None, None, None)])
 
 
+def test_texts_that_only_resemble_plain_events(spark):
+    configure(spark)
+    # Made-up raw objects that differ from a plain event in one character or so.
+    texts = {'{"user_id":"a","event_type": "b"}': ("a", "b"), '{"user_id":"a","user_id":"b"}': ("b", None),
+             '{"user_id":"a",}': (None, None), '{"user_id":"a"}]': (None, None), '{"user_id":"a"}{}': (None, None),
+             '{"user_id":"a\tb"}': (None, None), '{"user_id":"a\\tb"}': ("a\tb", None), '{"user_id":""}\n': ("", None),
+             '{"User_id":"a","event_type":"null"}': (None, "null"), '{"user_id":"a" "event_type":"b"}': (None, None)}
+    rows = read_bronze(spark.createDataFrame([(t,) for t in texts], "content string"), keep=("content",)).collect()
+    assert {r.content: (r.user_id, r.event_type) for r in rows} == texts
+
+
 def test_invalid_silver_fails_the_run(spark):
     from shoplake.operators.quality import SilverConstraintError, require_valid_silver, silver_constraint_check
     configure(spark)

@@ -150,3 +150,22 @@ def test_batches_are_sized_by_volume_not_by_files(spark, sf01, tmp_path, monkeyp
     assert batches("one") == 1
     monkeypatch.setattr(S, "BATCH_BYTES", sum(f.stat().st_size for f in (tmp_path / "landing").glob("*.parquet")) // 3)
     assert 3 <= batches("several") <= 6
+
+
+@pytest.mark.parametrize("stream, paths", [
+    ("stream_dedupe_watermark", 1),
+])
+def test_texts_of_one_file_are_parsed_by_many_tasks(spark, sf01, tmp_path, monkeypatch, stream, paths):
+    landing, parsed = str(tmp_path / "landing"), []
+    read_table(spark, sf01, "bronze_objects").limit(500).coalesce(1).write.parquet(landing)
+
+    def watched(parse):
+        def run(objects, *args, **options):
+            parsed.append(objects._jdf.queryExecution().analyzed().toString().lstrip("~").startswith("RepartitionByExpression"))
+            return parse(objects, *args, **options)
+        return run
+
+    for name in ("clean_raw", "read_bronze"):
+        monkeypatch.setattr(S, name, watched(getattr(S, name)))
+    getattr(S, stream)(spark, landing, *[str(tmp_path / f"out{i}") for i in range(paths)], str(tmp_path / "checkpoint"))
+    assert parsed and all(parsed)
