@@ -158,6 +158,7 @@ def test_batches_are_sized_by_volume_not_by_files(spark, sf01, tmp_path, monkeyp
     ("stream_late_events", 2),
     ("stream_gold_update", 2),
     ("stream_hourly_counts", 2),
+    ("stream_user_last_seen", 2),
 ])
 def test_texts_of_one_file_are_parsed_by_many_tasks(spark, sf01, tmp_path, monkeypatch, stream, paths):
     landing, parsed = str(tmp_path / "landing"), []
