@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,13 @@ def tokens(text: bytes) -> list[bytes]:
     return [*lower_words(text), END]
 
 
+@lru_cache(1 << 16)
+def _class_of(letters: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(letters) % ENDINGS
+
+
 def ending(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word[-3:]) % ENDINGS
+    return _class_of(word[-3:])
 
 
 def held_out(doc: str = "doc_id") -> Column:
@@ -110,7 +116,7 @@ class Vocabulary:
         classes = np.full(len(words), OWN_CLASS)
         classes[known] = self.rank[place[known]]
         own = classes < OWN_CLASS
-        ends = np.fromiter((ending(words[i]) for i in np.flatnonzero(~own)), np.int64)
+        ends = np.fromiter(map(_class_of, [w[-3:] for w in compress(words, (~own).tolist())]), np.int64)
         classes[~own] = OWN_CLASS + ends
         frequent = self.log_count[place[known]].sum()
         within = -self.log_size[ends].sum() - self.log_count[place[own]].sum()
@@ -173,12 +179,16 @@ class StateModel:
     def expected_counts(self, obs: np.ndarray) -> np.ndarray:
         """Baum-Welch counts of equally long sequences, one per row: starts, moves, then emissions."""
         length, n = obs.shape[1], len(obs)
-        seen = self.emits[obs.T]
+        steps = np.ascontiguousarray(obs.T)
+        seen = self.emits[steps]
         forward, scale = np.empty((length, n, STATES), np.float32), np.empty((length, n, 1), np.float32)
         for t in range(length):
             step = (self.start if t == 0 else forward[t - 1] @ self.moves) * seen[t]
-            scale[t, :, 0] = step.sum(1)
-            forward[t] = step / scale[t]
+            sums = step
+            while sums.shape[1] > 1:  # neighbours pair by pair, much faster than a sum over so short an axis
+                sums = sums[:, ::2] + sums[:, 1::2]
+            scale[t] = sums
+            np.divide(step, scale[t], out=forward[t])
         moves, backward = np.zeros((STATES, STATES)), np.ones((n, STATES), np.float32)
         for t in range(length - 1, 0, -1):
             ahead = seen[t] * backward / scale[t]
@@ -186,8 +196,8 @@ class StateModel:
             moves += forward[t - 1].T @ ahead
             backward = ahead @ self.moves.T
         forward[0] *= backward
-        flat = forward.reshape(-1, STATES)
-        emits = [np.bincount(obs.T.ravel(), flat[:, k], len(self.emits)) for k in range(STATES)]
+        by_state, classes = forward.reshape(-1, STATES).T.astype(float, order="C"), steps.ravel().astype(np.int64)
+        emits = [np.bincount(classes, weights, len(self.emits)) for weights in by_state]
         return np.concatenate([forward[0].sum(0, dtype=float)[None], moves * self.moves, np.array(emits).T])
 
 
