@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,12 +83,14 @@ class Portion:
     """
 
     def __init__(self, langs: list[str], texts: list[bytes], counts: list[int]):
-        joined = CHUNK_MARK.join(texts)
-        for mark in (LINE, BEHIND_MARK, CHUNK_MARK):
+        marks, joined = (LINE, BEHIND_MARK, CHUNK_MARK), CHUNK_MARK.join(texts)
+        for mark in marks:
             joined = joined.replace(mark, b" " + mark + b" ")
-        words = list(filter(None, joined.split(b" ")))
-        self.names = list(dict.fromkeys([LINE, BEHIND_MARK, CHUNK_MARK, *words]))
-        codes = np.fromiter(map(dict(zip(self.names, range(len(self.names)))).__getitem__, words), np.int64, len(words))
+        # The marks and the empty word between two spaces come first, so their numbers are known.
+        words = pc.split_pattern(pa.array([b" ".join([*marks, b"", joined])], pa.large_binary()), " ").flatten().dictionary_encode()
+        self.names = words.dictionary
+        codes = words.indices.to_numpy().astype(np.int64)[len(marks) + 1:]
+        codes = codes[codes != len(marks)]
         chunk = np.cumsum(codes == 2)
         # A chunk has one mark before the words behind it, which part no phrase.
         behind = np.cumsum(codes == 1) > chunk
@@ -101,7 +104,7 @@ class Portion:
 
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each word with its language, and one of each pair by its first word."""
-        word = word_hashes(self.names)[self.codes] ^ word_hashes([x.encode() for x in self.langs])[self.lang]
+        word = word_hashes(self.names.to_pylist())[self.codes] ^ word_hashes([x.encode() for x in self.langs])[self.lang]
         word = word * np.uint64(0x9E3779B97F4A7C15)
         word ^= word >> np.uint64(32)
         pair = (word[:-1] * np.uint64(3) + word[1:]) * np.uint64(0xD6E8FEB86659FD93)
@@ -169,9 +172,9 @@ def _spelled(marks: Broadcast):
                 counted = starts[own[starts]]
                 place, total = _sums(number[counted] * len(langs) + lang[counted], count[counted])
                 first = counted[place]
-                words = [map(portion.names.__getitem__, codes[first + i].tolist()) for i in range(length)]
-                found.append((langs.take(pa.array(lang[first])),
-                              pa.array(map(b" ".join, zip(*words)), pa.binary()).cast(pa.string()), total))
+                words = [portion.names.take(pa.array(codes[first + i])) for i in range(length)]
+                phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
+                found.append((langs.take(pa.array(lang[first])), phrases.cast(pa.binary()).cast(pa.string()), total))
             for langs_found, phrases, total in found:
                 yield pa.RecordBatch.from_arrays([langs_found, phrases, pa.array(total)], ["lang", "phrase", "count"])
     return run
