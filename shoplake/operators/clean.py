@@ -21,8 +21,11 @@ def run_stamp() -> datetime:
 
 
 def with_event_time(df: DataFrame, source: str = "timestamp") -> DataFrame:
-    """Add ``event_timestamp`` parsed from the raw time text."""
-    return df.withColumn("event_timestamp", parse_event_time(F.col(source)))
+    """Add ``event_timestamp`` parsed from the raw time text.
+
+    A filter on the time would be moved below a plain projection, and parse each text a second time there.
+    """
+    return df.select("*", F.explode(F.array(parse_event_time(F.col(source)))).alias("event_timestamp"))
 
 
 def require_not_null(df: DataFrame, column: str) -> DataFrame:

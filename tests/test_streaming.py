@@ -174,3 +174,8 @@ def test_texts_of_one_file_are_parsed_by_many_tasks(spark, sf01, tmp_path, monke
         monkeypatch.setattr(S, name, watched(getattr(S, name)))
     getattr(S, stream)(spark, landing, *[str(tmp_path / f"out{i}") for i in range(paths)], str(tmp_path / "checkpoint"))
     assert parsed and all(parsed)
+
+
+def test_each_event_time_is_parsed_once(spark, sf01):
+    plan = clean_raw(read_table(spark, sf01, "bronze_objects"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("T00:00:00Z") == 1
