@@ -276,7 +276,8 @@ def append_new_events(cleaned: DataFrame, silver: DataFrame | None, dates: list
         first, last = (datetime.combine(d, time(), timezone.utc) for d in (min(dates), max(dates)))
         old = old.where((F.col("event_timestamp") >= F.lit(first)) &
                         (F.col("event_timestamp") < F.lit(last + timedelta(days=1))))
-    cond = [new["_date"] == old["_day"]] + [new[k].eqNullSafe(old[k]) for k in EVENT_KEY]
+    # The join sorts by its first key, where events differ most.
+    cond = [new[k].eqNullSafe(old[k]) for k in reversed(EVENT_KEY)] + [new["_date"] == old["_day"]]
     return new.join(old, cond, "left_anti").drop("_date")
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timezone
+import re
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 import rawref
 from shoplake.operators.summary import summarize_distinct_events
-from shoplake.plans.layers import Layers, clean_raw
+from shoplake.plans.layers import Layers, append_new_events, clean_raw
 from shoplake.session import configure
 from shoplake.sources.tables import read_table
 from shoplake.streaming import incremental as S
@@ -179,3 +180,24 @@ def test_texts_of_one_file_are_parsed_by_many_tasks(spark, sf01, tmp_path, monke
 def test_each_event_time_is_parsed_once(spark, sf01):
     plan = clean_raw(read_table(spark, sf01, "bronze_objects"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("T00:00:00Z") == 1
+
+
+def test_known_events_are_searched_by_their_time_first(spark):
+    configure(spark)
+    # Events made up for the test.
+    def events(*rows):
+        return spark.createDataFrame([(*r[:3], datetime(2026, 3, 1, 10, r[3])) for r in rows],
+                                     "user_id string, event_type string, item_id string, event_timestamp timestamp")
+
+    known = events(("u1", None, "i1", 1), ("u2", "purchase", None, 2)).withColumn("event_date", F.to_date("event_timestamp"))
+    arrived = events(("u1", None, "i1", 1), ("u1", None, "i1", 2), ("u2", "purchase", None, 2), ("u2", "purchase", "i1", 2))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = append_new_events(arrived, known)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin \[\D*?(\w+)#", plan)[1] == "event_timestamp"
+        assert sorted((r.user_id, r.event_type, r.item_id) for r in fresh.collect()) == [
+            ("u1", None, "i1"), ("u2", "purchase", "i1")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
